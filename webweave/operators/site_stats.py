@@ -17,6 +17,22 @@ VISITED_PAGES = T.ArrayType(
     T.StructType([T.StructField("url", T.StringType()), T.StructField("response_ms", T.DoubleType())])
 )
 
+SUMMARY = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("depth", T.IntegerType()),
+        T.StructField("pages_visited", T.LongType()),
+        T.StructField("pages_failed", T.LongType()),
+        T.StructField("linked_site_count", T.LongType()),
+        T.StructField("has_linked_sites", T.IntegerType()),
+        T.StructField("min_response_ms", T.DoubleType()),
+        T.StructField("max_response_ms", T.DoubleType()),
+        T.StructField("avg_response_ms", T.DoubleType()),
+        T.StructField("linked_sites", T.ArrayType(T.StringType())),
+        T.StructField("visited_pages", VISITED_PAGES),
+    ]
+)
+
 
 def _keys(df: DataFrame) -> list[str]:
     return ["run", "host"] if "run" in df.columns else ["host"]

@@ -26,9 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from webweave.operators.frontier import pace_requests
 from webweave.operators.links import extract_links, page_edges
 from webweave.operators.site_stats import site_summary
 from webweave.plans.walk_pages import walk_pages_runs
@@ -172,10 +170,3 @@ def crawl_one(
 
 def summary_of(result: CrawlResult) -> DataFrame:
     return result.summary.select(*SUMMARY_COLS)
-
-
-def pace(attempts: DataFrame, crawl_delay_ms: int) -> DataFrame:
-    return pace_requests(attempts, crawl_delay_ms)
-
-
-EMPTY_SUMMARY = T.StructType([])
