@@ -60,6 +60,12 @@ from webweave.sources.tables import read_crawl_config, read_page_fetches, read_s
 # ---------------------------------------------------------------- sources
 
 
+def clear_stored() -> None:
+    """Forget the tables stored for reuse in this process."""
+    for memo in (_SNAPSHOTS, _LINKS, _WALKS, _CRAWLS):
+        memo.clear()
+
+
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_page_fetches(spark, data_dir)
 

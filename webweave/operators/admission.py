@@ -25,25 +25,35 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from webweave.session import checkpoint_root
+from webweave.plans import storage
+from webweave.session import checkpoint_root, new_work_dir
 
 log = logging.getLogger(__name__)
 
 
-def admit_sites(candidates: DataFrame, quota_col: str = "quota", max_quota: int | None = None) -> DataFrame:
+def admit_sites(
+    candidates: DataFrame,
+    quota_col: str = "quota",
+    max_quota: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Admit, for one level of parents, each parent's first K unseen sites.
 
     ``candidates``: (run, parent_host, parent_order, dst_host, link_rank,
     quota) for the level's parents, with sites already seen removed.
-    ``parent_order`` is the parent's queue position; ``quota`` is K.  Returns
-    (run, host, parent_host, parent_order, admit_rank), one row per admitted
-    site.
+    ``parent_order`` is the parent's queue position (any comparable type);
+    ``quota`` is K.  Returns (run, host, parent_host, parent_order,
+    admit_rank), one row per admitted site.
+
+    Each round writes the surviving edges once and counts the lost
+    proposals in the same pass, so a round costs one job.
     """
     spark = candidates.sparkSession
     checkpoint_root(spark)
+    work = work_dir or new_work_dir(spark, "admission")
     edges = candidates.where(F.col(quota_col) > 0)
     if max_quota is None:
         max_quota = edges.agg(F.max(quota_col)).first()[0] or 0
@@ -51,23 +61,23 @@ def admit_sites(candidates: DataFrame, quota_col: str = "quota", max_quota: int
     rounds = 0
     while True:
         rounds += 1
-        proposals = (
-            edges.withColumn("_rn", F.row_number().over(by_parent))
-            .where(F.col("_rn") <= F.lit(max_quota))
-            .where(F.col("_rn") <= F.col(quota_col))
-        )
-        holders = proposals.groupBy("run", "dst_host").agg(F.min("parent_order").alias("_holder"))
-        lost = proposals.join(holders, ["run", "dst_host"]).where(F.col("parent_order") > F.col("_holder"))
-        if lost.isEmpty():
-            break
-        edges = (
-            edges.join(holders, ["run", "dst_host"], "left")
-            .where(F.col("_holder").isNull() | (F.col("parent_order") <= F.col("_holder")))
+        ranked = edges.withColumn("_rn", F.row_number().over(by_parent))
+        proposing = (F.col("_rn") <= F.lit(max_quota)) & (F.col("_rn") <= F.col(quota_col))
+        holders = ranked.where(proposing).groupBy("run", "dst_host").agg(F.min("parent_order").alias("_holder"))
+        beaten = F.col("_holder").isNotNull() & (F.col("parent_order") > F.col("_holder"))
+        lost = Observation(f"admission-round-{rounds}")
+        judged = (
+            ranked.join(holders, ["run", "dst_host"], "left")
+            .observe(lost, F.count_if(proposing & beaten).alias("lost"))
+            .where(~beaten)
             .drop("_holder")
-            .checkpoint(eager=True)
         )
+        kept = storage.write_table(judged, f"{work}/round={rounds}")
+        if lost.get["lost"] == 0:
+            break
+        edges = kept.drop("_rn")
     log.info("site admission settled after %d rounds", rounds)
-    return proposals.select(
+    return kept.where(proposing).select(
         "run",
         F.col("dst_host").alias("host"),
         "parent_host",

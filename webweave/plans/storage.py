@@ -7,7 +7,8 @@ restarted run which levels were completed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -25,7 +26,22 @@ def level_done(spark: SparkSession, base: str, name: str, level: int) -> bool:
 
 def write_level(df: DataFrame, base: str, name: str, level: int) -> DataFrame:
     """Write one level's rows and return them read back from storage."""
+    return write_level_counted(df, base, name, level)[0]
+
+
+def write_level_counted(df: DataFrame, base: str, name: str, level: int) -> tuple[DataFrame, int]:
+    """Write one level's rows; return them read back and their count.
+
+    The count is observed while writing, so no extra job scans the level.
+    """
     path = f"{base}/{name}/level={level}"
+    seen = Observation(f"{name}-{level}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

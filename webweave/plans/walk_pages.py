@@ -110,17 +110,18 @@ def walk_pages_runs(
             F.col("pages_limit").cast("int"),
             F.lit(0).cast("long").alias("base_visits"),
         )
-        storage.write_level(first, work, "frontier", 0)
+        frontier, pending = storage.write_level_counted(first, work, "frontier", 0)
         level = 0
-
-    while True:
+    else:
         frontier = storage.read_level(spark, work, "frontier", level, FRONTIER)
-        if frontier.isEmpty():
-            break
+        pending = 0 if frontier.isEmpty() else 1
+
+    while pending:
         done = _attempt_level(frontier, keys_p)
         written = storage.write_level(done, work, "levels", level)
-        children = _next_frontier(written, edges_p, storage.read_levels(spark, work, "levels", level + 1, LEVEL), level)
-        storage.write_level(children, work, "frontier", level + 1)
+        seen = storage.read_levels(spark, work, "levels", level + 1, LEVEL)
+        children = _next_frontier(written, edges_p, seen, level)
+        frontier, pending = storage.write_level_counted(children, work, "frontier", level + 1)
         level += 1
 
     return storage.read_levels(spark, work, "levels", level, LEVEL).select("run", *ATTEMPT_COLS)

@@ -7,10 +7,11 @@ that depth: their linked sites minus the sites already reached go through
 deferred acceptance (see ``webweave.operators.admission``), and the admitted
 sites are numbered in queue order, after every site of earlier depths.
 
-Queue order inside a depth is (parent's queue position, admission rank), so
-queue positions are assigned with a distributed ordinal instead of one
-global window.  Each depth is written to the run's work folder; a restarted
-run resumes after the last completed depth.
+Queue order inside a depth is (parent's queue order, admission rank), kept
+as an array key; queue positions are assigned once at the end with a
+distributed ordinal instead of one global window.  Each depth is written to
+the run's work folder; a restarted run resumes after the last completed
+depth.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ SITES = T.StructType(
         T.StructField("host", T.StringType()),
         T.StructField("depth", T.IntegerType()),
         T.StructField("parent_host", T.StringType()),
-        T.StructField("visit_order", T.LongType()),
+        # Queue order within a depth: the seed's rank, then one admission
+        # rank per hop; arrays compare element by element.
+        T.StructField("order_key", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -69,6 +72,11 @@ def walk_sites_runs(
     ``seeds``: (run, host, seed_rank); ``site_edges``: (run, host, dst_host,
     link_rank); ``limits``: run -> (depth_limit, linked_sites_limit).
     Returns (run, host, depth, parent_host, visit_order).
+
+    During the walk a site's queue position is its ``order_key``; within one
+    depth, parents compare by it, which is all that admission needs.  The
+    numeric ``visit_order`` is assigned once at the end, ordering by (depth,
+    order_key) with a distributed ordinal.
     """
     checkpoint_root(spark)
     work = work_dir or new_work_dir(spark, "site-walk")
@@ -86,53 +94,49 @@ def walk_sites_runs(
             "host",
             F.lit(0).alias("depth"),
             F.lit(None).cast("string").alias("parent_host"),
-            F.col("seed_rank").cast("long").alias("visit_order"),
+            F.array(F.col("seed_rank").cast("long")).alias("order_key"),
         )
-        storage.write_level(first, work, "sites", 0)
+        level, added = storage.write_level_counted(first, work, "sites", 0)
         depth = 0
+    else:
+        level = storage.read_level(spark, work, "sites", depth, SITES)
+        added = 0 if level.isEmpty() else 1
 
-    while depth < max_depth:
+    while added and depth < max_depth:
         reached = storage.read_levels(spark, work, "sites", depth + 1, SITES)
-        parents = (
-            storage.read_level(spark, work, "sites", depth, SITES)
-            .join(run_limits, "run")
-            .where(F.col("depth") < F.col("depth_limit"))
-        )
-        if parents.isEmpty():
-            break
         candidates = (
-            parents.select(
+            level.join(run_limits, "run")
+            .where(F.col("depth") < F.col("depth_limit"))
+            .select(
                 "run",
                 F.col("host").alias("parent_host"),
-                F.col("visit_order").alias("parent_order"),
+                F.col("order_key").alias("parent_order"),
                 "quota",
             )
             .join(site_edges.withColumnRenamed("host", "parent_host"), ["run", "parent_host"])
             .join(reached.select("run", F.col("host").alias("dst_host")), ["run", "dst_host"], "left_anti")
         )
         admitted = admit_sites(candidates, "quota", max_quota)
-        counts = {r["run"]: r["n"] for r in reached.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
-        numbered = global_ordinal(admitted, [F.col("run"), F.col("parent_order"), F.col("admit_rank")], "_ord")
-        run_base = numbered.groupBy("run").agg(F.min("_ord").alias("_first"))
-        offsets = F.broadcast(
-            run_base.join(
-                spark.createDataFrame([(int(r), int(n)) for r, n in counts.items()], "run long, _reached long"),
-                "run",
-            )
-        )  # one row per run
-        level = numbered.join(offsets, "run").select(
+        nxt = admitted.select(
             "run",
             "host",
             F.lit(depth + 1).alias("depth"),
             "parent_host",
-            (F.col("_reached") + F.col("_ord") - F.col("_first")).cast("long").alias("visit_order"),
+            F.concat("parent_order", F.array(F.col("admit_rank").cast("long"))).alias("order_key"),
         )
-        written = storage.write_level(level, work, "sites", depth + 1)
+        level, added = storage.write_level_counted(nxt, work, "sites", depth + 1)
         depth += 1
-        if written.isEmpty():
-            break
 
-    return storage.read_levels(spark, work, "sites", depth + 1, SITES)
+    sites = storage.read_levels(spark, work, "sites", depth + 1, SITES)
+    numbered = global_ordinal(sites, [F.col("run"), F.col("depth"), F.col("order_key")], "_ord")
+    first_of_run = F.broadcast(numbered.groupBy("run").agg(F.min("_ord").alias("_first")))  # one row per run
+    return numbered.join(first_of_run, "run").select(
+        "run",
+        "host",
+        "depth",
+        "parent_host",
+        (F.col("_ord") - F.col("_first")).alias("visit_order"),
+    )
 
 
 def walk_sites(
@@ -175,12 +179,12 @@ def reachable_sites(
         first = seeds.select(
             "host", F.lit(0).alias("distance"), F.col("seed_rank").cast("int"), F.lit(0).cast("long").alias("paths")
         )
-        storage.write_level(first, work, "reach", 0)
+        frontier, pending = storage.write_level_counted(first, work, "reach", 0)
         level = 0
-    while True:
+    else:
         frontier = storage.read_level(spark, work, "reach", level, schema)
-        if frontier.isEmpty():
-            break
+        pending = 0 if frontier.isEmpty() else 1
+    while pending:
         reached = storage.read_levels(spark, work, "reach", level + 1, schema).select("host")
         nxt = (
             frontier.select("host", "seed_rank")
@@ -190,7 +194,7 @@ def reachable_sites(
             .join(reached, "host", "left_anti")
             .select("host", F.lit(level + 1).alias("distance"), "seed_rank", "paths")
         )
-        storage.write_level(nxt, work, "reach", level + 1)
+        frontier, pending = storage.write_level_counted(nxt, work, "reach", level + 1)
         level += 1
     found = storage.read_levels(spark, work, "reach", level + 1, schema)
     names = seeds.select(F.col("host").alias("nearest_seed"), F.col("seed_rank").cast("int").alias("seed_rank"))
