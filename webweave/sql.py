@@ -1,20 +1,42 @@
 """SQL statements that state what some queries return, for cross-checks.
 
-Each statement is a ``.sql`` file beside the code of its query; it reads
-the stored tables as views named ``page_fetches``, ``seed_urls`` and
-``crawl_config`` and is written for DuckDB.
+Each statement lives beside the code of its query and reads the stored
+tables as views named ``page_fetches``, ``seed_urls`` and
+``crawl_config``; it is written for DuckDB.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-# Query name -> package holding its statement file ``<name>.sql``.
-_STATEMENTS = {}
+from webweave.operators import link_sql
+from webweave.sources import snapshot_sql
 
 
 def oracles() -> dict[str, str]:
-    out = {}
-    for name, package in _STATEMENTS.items():
-        out[name] = resources.files(package).joinpath(f"{name}.sql").read_text()
-    return out
+    """Query name -> statement."""
+    return {
+        "split_urls": snapshot_sql.SPLIT_URLS,
+        "url_keys": snapshot_sql.URL_KEYS,
+        "load_snapshot": snapshot_sql.LOAD_SNAPSHOT,
+        "fetch_quarantine": snapshot_sql.FETCH_QUARANTINE,
+        "snapshot_key_conflicts": snapshot_sql.SNAPSHOT_KEY_CONFLICTS,
+        "host_fetch_stats": snapshot_sql.HOST_FETCH_STATS,
+        "seed_sites": snapshot_sql.SEED_SITES,
+        "normalize_pages": link_sql.NORMALIZE_PAGES,
+        "link_candidates": link_sql.LINK_CANDIDATES,
+        "validate_links": link_sql.VALIDATE_LINKS,
+        "filter_domains": link_sql.FILTER_DOMAINS,
+        "filter_file_types": link_sql.FILTER_FILE_TYPES,
+        "extract_links": link_sql.EXTRACT_LINKS,
+        "extract_links_relative": link_sql.EXTRACT_LINKS_RELATIVE,
+        "classify_links": link_sql.CLASSIFY_LINKS,
+        "link_verdict_counts": link_sql.LINK_VERDICT_COUNTS,
+        "page_edges": link_sql.PAGE_EDGES,
+        "site_links": link_sql.SITE_LINKS,
+        "site_in_degree": link_sql.SITE_IN_DEGREE,
+        "page_link_counts": link_sql.PAGE_LINK_COUNTS,
+        "page_in_degree": link_sql.PAGE_IN_DEGREE,
+        "broken_internal_links": link_sql.BROKEN_INTERNAL_LINKS,
+        "host_link_profile": link_sql.HOST_LINK_PROFILE,
+        "unfetched_link_targets": link_sql.UNFETCHED_LINK_TARGETS,
+        "lookup_pages": link_sql.LOOKUP_PAGES,
+    }
