@@ -43,7 +43,7 @@ from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, run_crawl
 from webweave.plans.walk_pages import walk_pages
 from webweave.plans.walk_sites import linked_sites, reachable_sites, walk_sites
 from webweave.session import new_work_dir, write_table
-from webweave.settings import DEFAULT, CrawlSettings
+from webweave.settings import DEFAULT, SHIPPED, CrawlSettings
 from webweave.sources.seeds import config_seed_sites, parse_crawl_config, seed_sites
 from webweave.sources.snapshot import (
     fetch_quarantine,
@@ -326,6 +326,12 @@ def crawl_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFA
     return crawl_tables(spark, data_dir, settings).summary.select(*SUMMARY_COLS)
 
 
+def crawl_shipped_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl under the settings the crawler shipped with: delay 500 ms,
+    depth 6, 10 pages per site, 6 new sites per parent."""
+    return crawl_job(spark, data_dir, SHIPPED)
+
+
 def site_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_job(spark, data_dir)
 

@@ -93,7 +93,7 @@ def run_crawls(
         F.explode(F.array(*[F.lit(x).cast("long") for x in limits])).alias("run"),
         "host",
     ).withColumn("pages_limit", F.col("run").cast("int"))
-    walked = walk_pages_runs(spark, keys, edges, starts, f"{work}/pages")
+    walked = walk_pages_runs(spark, keys, edges, starts, f"{work}/pages", unbounded=-1 in limits)
 
     run_map = F.broadcast(
         spark.createDataFrame(

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from webweave.operators.frontier import budget_filter, lookup_pages
 from webweave.plans import storage
-from webweave.session import checkpoint_root, new_work_dir
+from webweave.session import checkpoint_root, new_work_dir, ordinal_within
 from webweave.settings import check_pages_limit
 
 FRONTIER = T.StructType(
@@ -84,16 +84,26 @@ def walk_pages_runs(
     edges: DataFrame,
     starts: DataFrame,
     work_dir: str | None = None,
+    unbounded: bool | None = None,
 ) -> DataFrame:
     """Walk many sites under many page limits in one level loop.
 
     ``keys``: snapshot keys (host, path, page_id, fetch_ok, response_ms).
     ``edges``: distinct internal links (host, path, dst_path, marker, pos).
     ``starts``: one row per walk, (run long, host, pages_limit int).
+    ``unbounded``: whether some walk has no page limit (-1); found from
+    ``starts`` when not given.
     Returns the attempts with ``run`` and the columns of a walk.
+
+    With a page limit, a site's level holds at most limit x page fan-out
+    requests, so windows per site are bounded.  Without one a site's level
+    can hold most of a very large site; those walks skip the budget window
+    and number new requests with a distributed ordinal instead.
     """
     checkpoint_root(spark)
     work = work_dir or new_work_dir(spark, "page-walk")
+    if unbounded is None:
+        unbounded = not starts.where(F.col("pages_limit") < 0).isEmpty()
     keys_p = _partitioned(
         keys.select("host", "path", "page_id", "fetch_ok", "response_ms"), ["host", "path"]
     )
@@ -117,42 +127,51 @@ def walk_pages_runs(
         pending = 0 if frontier.isEmpty() else 1
 
     while pending:
-        done = _attempt_level(frontier, keys_p)
+        done = _attempt_level(frontier, keys_p, unbounded)
         written = storage.write_level(done, work, "levels", level)
         seen = storage.read_levels(spark, work, "levels", level + 1, LEVEL)
-        children = _next_frontier(written, edges_p, seen, level)
+        children = _next_frontier(written, edges_p, seen, level, unbounded)
         frontier, pending = storage.write_level_counted(children, work, "frontier", level + 1)
         level += 1
 
     return storage.read_levels(spark, work, "levels", level, LEVEL).select("run", *ATTEMPT_COLS)
 
 
-def _attempt_level(frontier: DataFrame, keys_p: DataFrame) -> DataFrame:
+def _attempt_level(frontier: DataFrame, keys_p: DataFrame, unbounded: bool) -> DataFrame:
     site = ["run", "host"]
     attempts = lookup_pages(frontier, keys_p)
+    bounded = attempts.where(F.col("pages_limit") >= 0) if unbounded else attempts
     keep = budget_filter(
         F.col("visited"), site, F.col("seq"), F.col("pages_limit"), F.col("base_visits")
     )
-    kept = attempts.withColumn("_keep", keep).where("_keep")
+    kept = bounded.withColumn("_keep", keep).where("_keep")
     whole = Window.partitionBy(*site)
     visits = F.col("base_visits") + F.count_if(F.col("visited")).over(whole)
-    return kept.select(
-        "run",
-        "host",
-        "seq",
-        "path",
-        "level",
-        "page_id",
-        "visited",
-        "response_ms",
-        "pages_limit",
+    out = kept.select(
+        *_ATTEMPT_BASE,
         ((F.col("pages_limit") >= 0) & (visits >= F.col("pages_limit"))).alias("host_done"),
         (F.max("seq").over(whole) + 1).alias("next_seq"),
         visits.alias("next_visits"),
     )
+    if not unbounded:
+        return out
+    free = attempts.where(F.col("pages_limit") < 0)
+    next_seq = free.groupBy(*site).agg((F.max("seq") + 1).alias("next_seq"))
+    free_out = free.join(next_seq, site).select(
+        *_ATTEMPT_BASE,
+        F.lit(False).alias("host_done"),
+        "next_seq",
+        F.lit(0).cast("long").alias("next_visits"),
+    )
+    return out.unionByName(free_out)
 
 
-def _next_frontier(level_rows: DataFrame, edges_p: DataFrame, seen: DataFrame, level: int) -> DataFrame:
+_ATTEMPT_BASE = ["run", "host", "seq", "path", "level", "page_id", "visited", "response_ms", "pages_limit"]
+
+
+def _next_frontier(
+    level_rows: DataFrame, edges_p: DataFrame, seen: DataFrame, level: int, unbounded: bool
+) -> DataFrame:
     parents = level_rows.where(F.col("visited") & ~F.col("host_done")).select(
         "run", "host", "path", F.col("seq").alias("parent_seq"), "next_seq", "next_visits", "pages_limit"
     )
@@ -173,13 +192,22 @@ def _next_frontier(level_rows: DataFrame, edges_p: DataFrame, seen: DataFrame, l
     )
     queued = seen.select("run", "host", F.col("path").alias("dst_path"))
     fresh = first.join(queued, ["run", "host", "dst_path"], "left_anti")
+    bounded = fresh.where(F.col("pages_limit") >= 0) if unbounded else fresh
     order = Window.partitionBy("run", "host").orderBy("o")
-    return fresh.select(
+    out = _frontier_rows(bounded.withColumn("_rank", F.row_number().over(order) - 1), level)
+    if not unbounded:
+        return out
+    free = ordinal_within(fresh.where(F.col("pages_limit") < 0), ["run", "host"], [F.col("o")], "_rank")
+    return out.unionByName(_frontier_rows(free, level))
+
+
+def _frontier_rows(ranked: DataFrame, level: int) -> DataFrame:
+    return ranked.select(
         "run",
         "host",
         F.col("dst_path").alias("path"),
         F.lit(level + 1).alias("level"),
-        (F.col("next_seq") + F.row_number().over(order) - 1).cast("int").alias("seq"),
+        (F.col("next_seq") + F.col("_rank")).cast("int").alias("seq"),
         "pages_limit",
         F.col("next_visits").alias("base_visits"),
     )
@@ -203,7 +231,7 @@ def walk_pages(
     if hosts is None:
         hosts = keys.select("host").distinct()
     starts = hosts.select(F.lit(0).cast("long").alias("run"), "host", F.lit(pages_limit).alias("pages_limit"))
-    return walk_pages_runs(spark, keys, edges, starts, work_dir).select(*ATTEMPT_COLS)
+    return walk_pages_runs(spark, keys, edges, starts, work_dir, unbounded=pages_limit < 0).select(*ATTEMPT_COLS)
 
 
 def unreachable_pages(snapshot: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -82,3 +82,16 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     # within its partition.
     index_in_part = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
     return tagged.withColumn(name, (offset_col + index_in_part).cast("long")).drop("_part", "_row")
+
+
+def ordinal_within(df: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
+    """Number rows 0, 1, 2, ... within each group in ``order``, without
+    collecting any group into one task.
+
+    A distributed ordinal over (group, order) minus the group's first
+    ordinal; the per-group minimum is aggregated map-side and joined back,
+    where adaptive execution splits a hot group's rows across tasks.
+    """
+    numbered = global_ordinal(df, [F.col(c) for c in group] + order, "_global")
+    first = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
+    return numbered.join(first, group).withColumn(name, F.col("_global") - F.col("_first")).drop("_global", "_first")
