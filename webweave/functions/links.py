@@ -31,8 +31,9 @@ DEFAULT_BLOCKED = (".css", ".js", ".pdf", ".png", ".jpeg", ".jpg", ".ico")
 VERDICTS = ("empty", "no_host", "domain", "type", "mailto", "ok")
 
 # Everything outside these characters is deleted from a response before the
-# scan: ASCII letters, digits, space and . , / " : # ? + _ = -
-_DISALLOWED = r'[^A-Za-z0-9.,/":#?+_= -]'
+# scan: ASCII letters, digits, space and . , / " : # ? + _ = -  (a run of
+# deleted characters is removed in one match)
+_DISALLOWED = r'[^A-Za-z0-9.,/":#?+_= -]+'
 
 _TOKEN_END = "[" + TERMINATORS + "]"
 _TOKEN_BODY = "[^" + TERMINATORS + "]*"

@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A leading scheme that the crawler skips: exactly "http://" or "https://",
-# lower case.  Anything else (upper case, ftp:, "//") stays part of the host.
-_SCHEME = r"^(?:https?://)?"
+def _after_scheme(url: Column) -> Column:
+    """The URL without a leading lower-case ``http://`` or ``https://``.
+
+    Anything else (upper case, ``ftp:``, ``//``) stays part of the host.
+    """
+    return (
+        F.when(F.startswith(url, F.lit("https://")), F.substring(url, 9, 1 << 30))
+        .when(F.startswith(url, F.lit("http://")), F.substring(url, 8, 1 << 30))
+        .otherwise(url)
+    )
 
 
 def url_host(url: Column) -> Column:
@@ -20,9 +27,10 @@ def url_host(url: Column) -> Column:
 
     Skip a lower-case ``http://`` or ``https://`` prefix, then take the text
     up to (not including) the first ``/``.  Ports, queries and upper case
-    stay; the host may be empty.
+    stay; the host may be empty.  String functions only, no regular
+    expression: this runs once per link candidate.
     """
-    return F.regexp_extract(url, _SCHEME + r"([^/]*)", 1)
+    return F.substring_index(_after_scheme(url), "/", 1)
 
 
 def url_path(url: Column) -> Column:
@@ -31,7 +39,11 @@ def url_path(url: Column) -> Column:
     ``/`` when no ``/`` follows the host, otherwise the text from that ``/``
     on with its leading run of slashes reduced to one.
     """
-    return F.concat(F.lit("/"), F.regexp_replace(url, _SCHEME + r"[^/]*/*", ""))
+    rest = _after_scheme(url)
+    slash = F.instr(rest, "/")
+    after_host = F.substring(rest, slash, 1 << 30)
+    stripped = F.ltrim(after_host, F.lit("/"))
+    return F.when(slash == 0, F.lit("/")).otherwise(F.concat(F.lit("/"), stripped))
 
 
 def clean_url(url: Column) -> Column:
