@@ -68,12 +68,15 @@ def test_walk_resumes_after_a_stop(spark, data_root, scratch):
     keys, edges = snapshot_keys(snap), page_edges(extract_links(snap))
     full_dir = os.path.join(scratch, "full")
     full = sorted(walk_pages(spark, keys, edges, -1, work_dir=full_dir).collect())
-    levels = len(os.listdir(os.path.join(full_dir, "levels")))
-    assert levels >= 2
-    # A run that stopped after completing level 0: its level table and the
-    # next frontier were written, nothing after.
+    levels = [n for n in os.listdir(os.path.join(full_dir, "levels")) if n.startswith("level=")]
+    assert len(levels) >= 2
+    # A run that stopped after completing level 0: its level rows with their
+    # completion marker and the next frontier were written, nothing after.
     stopped = os.path.join(scratch, "stopped")
     shutil.copytree(os.path.join(full_dir, "levels", "level=0"), os.path.join(stopped, "levels", "level=0"))
+    for marker in os.listdir(os.path.join(full_dir, "levels")):
+        if marker.startswith("_buckets=") or marker == "_level=0.done":
+            shutil.copy(os.path.join(full_dir, "levels", marker), os.path.join(stopped, "levels", marker))
     for k in (0, 1):
         shutil.copytree(os.path.join(full_dir, "frontier", f"level={k}"), os.path.join(stopped, "frontier", f"level={k}"))
     resumed = sorted(walk_pages(spark, keys, edges, -1, work_dir=stopped).collect())

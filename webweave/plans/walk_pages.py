@@ -19,8 +19,10 @@ levels by the limit.  Levels are written to the run's work folder; a
 restarted run resumes after the last completed level.
 
 Walks carry a ``run`` key so that several walks (for example one per page
-limit) share each level's jobs; the snapshot and its page links are
-hash-partitioned by page key once, so each level only shuffles its frontier.
+limit) share each level's jobs.  The snapshot keys and page links are stored
+once as tables bucketed by page key, and the levels as a table bucketed by
+(run, host, path): each level's joins then shuffle only the level's own
+rows, never the snapshot or the pages already queued.
 """
 
 from __future__ import annotations
@@ -68,14 +70,39 @@ LEVEL = T.StructType(
 ATTEMPT_COLS = ["host", "seq", "path", "level", "page_id", "visited", "response_ms"]
 
 
-def _partitioned(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``cols`` once and keep that layout.
+KEYS = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("fetch_ok", T.BooleanType()),
+        T.StructField("response_ms", T.DoubleType()),
+    ]
+)
+
+EDGES = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("dst_path", T.StringType()),
+        T.StructField("marker", T.IntegerType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
+
 
-    The checkpoint stores the partitioned rows and remembers the
-    partitioning, so the per-level joins only move the small frontier.
+def _bucketed(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """``df`` stored once, bucketed by page key, for joins on (host, path).
+
+    Every level joins its frontier to the snapshot keys and its visited
+    pages to their links; with both stored bucketed by page key, those joins
+    shuffle only the level's own rows.  A complete copy left by an earlier
+    run in the same folder is reused.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols).checkpoint(eager=True)
+    table = storage.BucketedTable(spark, path, schema, ["host", "path"])
+    if not table.complete():
+        table.write(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    return table.read()
 
 
 def walk_pages_runs(
@@ -104,10 +131,11 @@ def walk_pages_runs(
     work = work_dir or new_work_dir(spark, "page-walk")
     if unbounded is None:
         unbounded = not starts.where(F.col("pages_limit") < 0).isEmpty()
-    keys_p = _partitioned(
-        keys.select("host", "path", "page_id", "fetch_ok", "response_ms"), ["host", "path"]
-    )
-    edges_p = _partitioned(edges.select("host", "path", "dst_path", "marker", "pos"), ["host", "path"])
+    keys_p = _bucketed(spark, keys, f"{work}/keys", KEYS)
+    edges_p = _bucketed(spark, edges, f"{work}/edges", EDGES)
+    # Every request ever queued, one partition per level, bucketed like the
+    # anti join that drops queued paths, so that join never reshuffles it.
+    levels = storage.BucketedTable(spark, f"{work}/levels", LEVEL, ["run", "host", "path"], level_col="level")
 
     level = storage.last_done_level(spark, work, "frontier")
     if level < 0:
@@ -128,13 +156,14 @@ def walk_pages_runs(
 
     while pending:
         done = _attempt_level(frontier, keys_p, unbounded)
-        written = storage.write_level(done, work, "levels", level)
-        seen = storage.read_levels(spark, work, "levels", level + 1, LEVEL)
+        levels.write_level(done, level)
+        written = levels.read(level=level)
+        seen = levels.read(below=level + 1)
         children = _next_frontier(written, edges_p, seen, level, unbounded)
         frontier, pending = storage.write_level_counted(children, work, "frontier", level + 1)
         level += 1
 
-    return storage.read_levels(spark, work, "levels", level, LEVEL).select("run", *ATTEMPT_COLS)
+    return levels.read(below=level).select("run", *ATTEMPT_COLS)
 
 
 def _attempt_level(frontier: DataFrame, keys_p: DataFrame, unbounded: bool) -> DataFrame:

@@ -24,6 +24,15 @@ from webweave.operators.admission import admit_sites
 from webweave.plans import storage
 from webweave.session import checkpoint_root, global_ordinal, new_work_dir
 
+SITE_EDGES = T.StructType(
+    [
+        T.StructField("run", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("dst_host", T.StringType()),
+        T.StructField("link_rank", T.IntegerType()),
+    ]
+)
+
 SITES = T.StructType(
     [
         T.StructField("run", T.LongType()),
@@ -87,7 +96,16 @@ def walk_sites_runs(
     max_depth = max((d for _, d, _ in limit_rows), default=0)
     max_quota = max((k for _, _, k in limit_rows), default=0)
 
-    depth = storage.last_done_level(spark, work, "sites")
+    # The site links and the sites reached so far are joined at every depth;
+    # stored bucketed by (run, host), those joins shuffle only the depth's
+    # own parents and candidates.
+    edges_t = storage.BucketedTable(spark, f"{work}/edges", SITE_EDGES, ["run", "host"])
+    if not edges_t.complete():
+        edges_t.write(site_edges.select(*[F.col(f.name).cast(f.dataType) for f in SITE_EDGES.fields]))
+    edges = edges_t.read()
+    levels = storage.BucketedTable(spark, f"{work}/sites", SITES, ["run", "host"], level_col="depth")
+
+    depth = levels.last_done_level()
     if depth < 0:
         first = seeds.select(
             F.col("run").cast("long"),
@@ -96,14 +114,14 @@ def walk_sites_runs(
             F.lit(None).cast("string").alias("parent_host"),
             F.array(F.col("seed_rank").cast("long")).alias("order_key"),
         )
-        level, added = storage.write_level_counted(first, work, "sites", 0)
+        added = levels.write_level(first, 0)
         depth = 0
     else:
-        level = storage.read_level(spark, work, "sites", depth, SITES)
-        added = 0 if level.isEmpty() else 1
+        added = 0 if levels.read(level=depth).isEmpty() else 1
 
     while added and depth < max_depth:
-        reached = storage.read_levels(spark, work, "sites", depth + 1, SITES)
+        level = levels.read(level=depth)
+        reached = levels.read(below=depth + 1)
         candidates = (
             level.join(run_limits, "run")
             .where(F.col("depth") < F.col("depth_limit"))
@@ -113,7 +131,7 @@ def walk_sites_runs(
                 F.col("order_key").alias("parent_order"),
                 "quota",
             )
-            .join(site_edges.withColumnRenamed("host", "parent_host"), ["run", "parent_host"])
+            .join(edges.withColumnRenamed("host", "parent_host"), ["run", "parent_host"])
             .join(reached.select("run", F.col("host").alias("dst_host")), ["run", "dst_host"], "left_anti")
         )
         admitted = admit_sites(candidates, "quota", max_quota)
@@ -124,10 +142,10 @@ def walk_sites_runs(
             "parent_host",
             F.concat("parent_order", F.array(F.col("admit_rank").cast("long"))).alias("order_key"),
         )
-        level, added = storage.write_level_counted(nxt, work, "sites", depth + 1)
+        added = levels.write_level(nxt, depth + 1)
         depth += 1
 
-    sites = storage.read_levels(spark, work, "sites", depth + 1, SITES)
+    sites = levels.read(below=depth + 1)
     numbered = global_ordinal(sites, [F.col("run"), F.col("depth"), F.col("order_key")], "_ord")
     first_of_run = F.broadcast(numbered.groupBy("run").agg(F.min("_ord").alias("_first")))  # one row per run
     return numbered.join(first_of_run, "run").select(
@@ -173,19 +191,26 @@ def reachable_sites(
             T.StructField("paths", T.LongType()),
         ]
     )
-    edges = site_edges.select("host", "dst_host")
-    level = storage.last_done_level(spark, work, "reach")
+    # Links and reached sites are joined at every hop; bucketed by host,
+    # those joins shuffle only the hop's frontier.
+    edge_schema = T.StructType([T.StructField("host", T.StringType()), T.StructField("dst_host", T.StringType())])
+    edges_t = storage.BucketedTable(spark, f"{work}/edges", edge_schema, ["host"])
+    if not edges_t.complete():
+        edges_t.write(site_edges.select("host", "dst_host"))
+    edges = edges_t.read()
+    levels = storage.BucketedTable(spark, f"{work}/reach", schema, ["host"], level_col="distance")
+    level = levels.last_done_level()
     if level < 0:
         first = seeds.select(
             "host", F.lit(0).alias("distance"), F.col("seed_rank").cast("int"), F.lit(0).cast("long").alias("paths")
         )
-        frontier, pending = storage.write_level_counted(first, work, "reach", 0)
+        pending = levels.write_level(first, 0)
         level = 0
     else:
-        frontier = storage.read_level(spark, work, "reach", level, schema)
-        pending = 0 if frontier.isEmpty() else 1
+        pending = 0 if levels.read(level=level).isEmpty() else 1
     while pending:
-        reached = storage.read_levels(spark, work, "reach", level + 1, schema).select("host")
+        frontier = levels.read(level=level)
+        reached = levels.read(below=level + 1).select("host")
         nxt = (
             frontier.select("host", "seed_rank")
             .join(edges, "host")
@@ -194,8 +219,8 @@ def reachable_sites(
             .join(reached, "host", "left_anti")
             .select("host", F.lit(level + 1).alias("distance"), "seed_rank", "paths")
         )
-        frontier, pending = storage.write_level_counted(nxt, work, "reach", level + 1)
+        pending = levels.write_level(nxt, level + 1)
         level += 1
-    found = storage.read_levels(spark, work, "reach", level + 1, schema)
+    found = levels.read(below=level + 1)
     names = seeds.select(F.col("host").alias("nearest_seed"), F.col("seed_rank").cast("int").alias("seed_rank"))
     return found.join(names, "seed_rank").select("host", "distance", "nearest_seed", "paths")
