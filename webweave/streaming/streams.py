@@ -9,16 +9,18 @@ aggregations in update mode.
 Sinks are change logs: every micro-batch writes its changed rows under
 ``batch_id=N`` with ``foreachBatch``, overwriting that folder, so a batch
 replayed after a restart replaces its own output and nothing is counted
-twice.  A log's current table is the latest row per key (``current``), or
-the plain union for append-only logs.  The state of each query is bounded by
-what it must remember: seen ``page_id`` values for deduplication and one
-row per output key.  Pages carry no event time that bounds redelivery, so
+twice.  A log's current table is the latest row per key (``current``), the
+plain union for append-only logs, or, for the snapshot, a merge of each
+batch's winners by key.  The state of each query is bounded by what it must
+remember: seen ``page_id`` values for deduplication and, for aggregations,
+one small row per output key; page texts are never kept in state.  Pages carry no event time that bounds redelivery, so
 no watermark is applied and deduplication state is kept for the whole run.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from webweave.operators.links import external_links, link_candidates, links_from_candidates
 from webweave.session import checkpoint_root, new_work_dir
-from webweave.sources.schemas import PAGE_FETCHES
+from webweave.sources.schemas import PAGE_FETCHES, SNAPSHOT
 from webweave.sources.snapshot import with_page_key
 
 
@@ -44,17 +46,28 @@ def row_links(keyed: DataFrame) -> DataFrame:
     return links_from_candidates(link_candidates(pages))
 
 
-def _log_writer(path: str):
+def _log_writer(path: str, per_batch: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows = per_batch(batch) if per_batch else batch
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
-def run_to_end(query_df: DataFrame, out: str, checkpoint: str, mode: str, trigger_once: bool = True):
-    """Run a streaming query over everything that has arrived, then stop."""
+def run_to_end(
+    query_df: DataFrame,
+    out: str,
+    checkpoint: str,
+    mode: str,
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """Run a streaming query over everything that has arrived, then stop.
+
+    ``per_batch``, if given, turns each micro-batch into the rows written
+    to the log.
+    """
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    q = writer.foreachBatch(_log_writer(out)).trigger(availableNow=True).start()
+    q = writer.foreachBatch(_log_writer(out, per_batch)).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
 
@@ -104,14 +117,36 @@ def extract_links_stream(fetches: DataFrame) -> DataFrame:
 
 
 def snapshot_upsert_stream(fetches: DataFrame) -> DataFrame:
-    """Per page key: the lowest page_id's fetch and the number of page_ids."""
-    keyed = with_page_key(fetches).select(
+    """Arriving fetches with their page key, redelivered rows dropped.
+
+    The only state is the set of page_ids seen.  Keeping each key's winning
+    row in an aggregation would put the whole snapshot, page texts
+    included, into the state store; instead every micro-batch writes its
+    own winners (``batch_winners``) and the log is merged by key.
+    """
+    return with_page_key(fetches).select(
         "host", "path", "page_id", "url", "html", "fetch_ok", "response_ms"
     ).dropDuplicates(["page_id"])
-    return keyed.groupBy("host", "path").agg(
+
+
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """Per page key in one micro-batch: its lowest page_id's fetch and how
+    many new page_ids it got.  A fetch that loses within its batch can never
+    win overall, so only these rows reach the log."""
+    return batch.groupBy("host", "path").agg(
         F.min(F.struct("page_id", "url", "html", "fetch_ok", "response_ms")).alias("w"),
         F.count(F.lit(1)).alias("fetch_count"),
-    ).select(
+    )
+
+
+def merge_snapshot_log(log: DataFrame) -> DataFrame:
+    """The snapshot from a log of per-batch winners: the lowest page_id per
+    key and the page_ids counted over all batches (each counted once, since
+    redelivered rows were dropped before the log)."""
+    merged = log.groupBy("host", "path").agg(
+        F.min("w").alias("w"), F.sum("fetch_count").cast("long").alias("fetch_count")
+    )
+    return merged.select(
         "host",
         "path",
         F.col("w.page_id").alias("page_id"),
@@ -186,13 +221,11 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
         "page_id", F.lit("null_url").alias("reason"), "fetched_at", "stored_at"
     )
     run_to_end(rejects, f"{work}/rejects", f"{work}/rejects_state", "append")
-    run_to_end(snapshot_upsert_stream(fetches), f"{work}/log", f"{work}/state", "update")
+    run_to_end(snapshot_upsert_stream(fetches), f"{work}/log", f"{work}/state", "append", batch_winners)
     log = read_log(spark, f"{work}/log")
     if log is None:
-        from webweave.sources.schemas import SNAPSHOT
-
         return spark.createDataFrame([], SNAPSHOT)
-    return current(log, ["host", "path"])
+    return merge_snapshot_log(log)
 
 
 def stream_unfetched_targets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
