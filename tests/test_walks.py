@@ -12,6 +12,7 @@ from webweave.operators.report import site_report
 from webweave.operators.site_stats import response_time_stats, response_time_stats_legacy
 from webweave.plans.crawl import crawl_one, summary_of
 from webweave.plans.walk_pages import walk_pages
+from webweave.plans.walk_sites import reachable_sites
 from webweave.settings import CrawlSettings
 from webweave.sources.seeds import seed_sites
 from webweave.sources.snapshot import load_snapshot, snapshot_keys
@@ -191,3 +192,20 @@ def test_crawl_matches_queue_model_on_random_webs(spark):
             for h, e in model.items()
         }
         assert got == want, (trial, settings)
+
+
+def test_reachable_sites_take_the_nearest_seed(spark, scratch):
+    seeds = spark.createDataFrame([("a.com", 0), ("b.com", 1)], "host string, seed_rank int")
+    edges = spark.createDataFrame(
+        [("a.com", "c.com"), ("c.com", "d.com"), ("b.com", "d.com"), ("d.com", "a.com"), ("c.com", "e.com"),
+         ("d.com", "e.com"), ("f.com", "g.com")],
+        "host string, dst_host string",
+    )
+    got = sorted(tuple(r) for r in reachable_sites(spark, seeds, edges, scratch).collect())
+    assert got == [
+        ("a.com", 0, "a.com", 0),
+        ("b.com", 0, "b.com", 0),
+        ("c.com", 1, "a.com", 1),
+        ("d.com", 1, "b.com", 1),
+        ("e.com", 2, "a.com", 2),
+    ]

@@ -219,7 +219,10 @@ def reachable_sites(
             .join(reached, "host", "left_anti")
             .select("host", F.lit(level + 1).alias("distance"), "seed_rank", "paths")
         )
-        pending = levels.write_level(nxt, level + 1)
+        # Spark does not overwrite a table that the same query reads, so
+        # the hop is staged before it joins the level table.
+        staged, pending = storage.write_level_counted(nxt, work, "next", level + 1)
+        levels.write_level(staged, level + 1)
         level += 1
     found = levels.read(below=level + 1)
     names = seeds.select(F.col("host").alias("nearest_seed"), F.col("seed_rank").cast("int").alias("seed_rank"))
