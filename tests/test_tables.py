@@ -81,3 +81,16 @@ def test_walk_resumes_after_a_stop(spark, data_root, scratch):
         shutil.copytree(os.path.join(full_dir, "frontier", f"level={k}"), os.path.join(stopped, "frontier", f"level={k}"))
     resumed = sorted(walk_pages(spark, keys, edges, -1, work_dir=stopped).collect())
     assert resumed == full
+
+
+def test_crawl_of_stored_pages_equals_the_crawl_job(spark, data_root):
+    from webweave.plans.crawl import crawl
+    from webweave.sources.seeds import seed_sites
+    from webweave.sources.tables import read_pages, read_seed_urls
+
+    folder = os.path.join(data_root, "sf0.001")
+    summary = crawl(spark, read_pages(spark, folder), seed_sites(read_seed_urls(spark, folder)))
+    want = jobs.crawl_job(spark, folder)
+    cols = ["host", "depth", "pages_visited", "pages_failed", "linked_site_count"]
+    assert sorted(tuple(r) for r in summary.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+    assert summary.count() > 0

@@ -6,7 +6,7 @@ import sequential_model as M
 from pyspark.sql import functions as F
 
 from webweave.operators.admission import admit_sites
-from webweave.operators.frontier import apply_page_budget, pace_requests
+from webweave.operators.frontier import apply_page_budget, drop_seen, pace_requests
 from webweave.operators.links import extract_links, page_edges
 from webweave.operators.report import site_report
 from webweave.operators.site_stats import response_time_stats, response_time_stats_legacy
@@ -209,3 +209,9 @@ def test_reachable_sites_take_the_nearest_seed(spark, scratch):
         ("d.com", 1, "b.com", 1),
         ("e.com", 2, "a.com", 2),
     ]
+
+
+def test_drop_seen_keeps_only_unqueued_keys(spark):
+    df = spark.createDataFrame([("a.com", "/x", 1), ("a.com", "/y", 2), ("b.com", "/x", 3)], "host string, path string, n int")
+    seen = spark.createDataFrame([("a.com", "/x", True), ("a.com", "/x", False), ("c.com", "/y", True)], "host string, path string, v boolean")
+    assert sorted(r.n for r in drop_seen(df, seen, ["host", "path"]).collect()) == [2, 3]

@@ -42,6 +42,17 @@ def lookup_pages(requests: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def drop_seen(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+    """Remove the rows of ``df`` whose ``keys`` are already in ``seen``.
+
+    This is what breaks cycles in a walk: a page or site counts as seen
+    once it is queued, not once it is visited, so ``seen`` holds everything
+    queued so far.  It is an anti join; when ``seen`` is stored bucketed by
+    ``keys`` only ``df`` is shuffled.
+    """
+    return df.join(seen.select(*keys), keys, "left_anti")
+
+
 def budget_filter(
     visited: Column, partition: list[str], order: Column, limit: Column, prior_visits: Column | None = None
 ) -> Column:

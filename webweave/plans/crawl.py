@@ -32,7 +32,7 @@ from webweave.operators.site_stats import site_summary
 from webweave.plans.walk_pages import walk_pages_runs
 from webweave.plans.walk_sites import linked_sites, walk_sites_runs
 from webweave.session import checkpoint_root, new_work_dir, write_table
-from webweave.settings import NO_START_URLS, CrawlSettings
+from webweave.settings import DEFAULT, NO_START_URLS, CrawlSettings
 from webweave.sources.snapshot import snapshot_keys
 
 SUMMARY_COLS = [
@@ -170,3 +170,19 @@ def crawl_one(
 
 def summary_of(result: CrawlResult) -> DataFrame:
     return result.summary.select(*SUMMARY_COLS)
+
+
+def crawl(
+    spark: SparkSession,
+    snapshot: DataFrame,
+    seeds: DataFrame,
+    settings: CrawlSettings = DEFAULT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Which sites do the seeds reach under the limits, and how do they look?
+
+    ``snapshot`` is a keyed page snapshot (``load_snapshot``), ``seeds`` the
+    ordered seed sites (``seed_sites``).  Returns one summary row per
+    reached site; ``crawl_one`` gives the crawl's other tables as well.
+    """
+    return summary_of(crawl_one(spark, snapshot, seeds, settings, work_dir))

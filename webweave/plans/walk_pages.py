@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webweave.operators.frontier import budget_filter, lookup_pages
+from webweave.operators.frontier import budget_filter, drop_seen, lookup_pages
 from webweave.plans import storage
 from webweave.session import checkpoint_root, new_work_dir, ordinal_within
 from webweave.settings import check_pages_limit
@@ -220,7 +220,7 @@ def _next_frontier(
         F.max("pages_limit").alias("pages_limit"),
     )
     queued = seen.select("run", "host", F.col("path").alias("dst_path"))
-    fresh = first.join(queued, ["run", "host", "dst_path"], "left_anti")
+    fresh = drop_seen(first, queued, ["run", "host", "dst_path"])
     bounded = fresh.where(F.col("pages_limit") >= 0) if unbounded else fresh
     order = Window.partitionBy("run", "host").orderBy("o")
     out = _frontier_rows(bounded.withColumn("_rank", F.row_number().over(order) - 1), level)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webweave.operators.admission import admit_sites
+from webweave.operators.frontier import drop_seen
 from webweave.plans import storage
 from webweave.session import checkpoint_root, global_ordinal, new_work_dir
 
@@ -122,7 +123,7 @@ def walk_sites_runs(
     while added and depth < max_depth:
         level = levels.read(level=depth)
         reached = levels.read(below=depth + 1)
-        candidates = (
+        linked = (
             level.join(run_limits, "run")
             .where(F.col("depth") < F.col("depth_limit"))
             .select(
@@ -132,8 +133,8 @@ def walk_sites_runs(
                 "quota",
             )
             .join(edges.withColumnRenamed("host", "parent_host"), ["run", "parent_host"])
-            .join(reached.select("run", F.col("host").alias("dst_host")), ["run", "dst_host"], "left_anti")
         )
+        candidates = drop_seen(linked, reached.select("run", F.col("host").alias("dst_host")), ["run", "dst_host"])
         admitted = admit_sites(candidates, "quota", max_quota)
         nxt = admitted.select(
             "run",
@@ -216,8 +217,9 @@ def reachable_sites(
             .join(edges, "host")
             .groupBy(F.col("dst_host").alias("host"))
             .agg(F.min("seed_rank").alias("seed_rank"), F.count(F.lit(1)).alias("paths"))
-            .join(reached, "host", "left_anti")
-            .select("host", F.lit(level + 1).alias("distance"), "seed_rank", "paths")
+        )
+        nxt = drop_seen(nxt, reached, ["host"]).select(
+            "host", F.lit(level + 1).alias("distance"), "seed_rank", "paths"
         )
         # Spark does not overwrite a table that the same query reads, so
         # the hop is staged before it joins the level table.

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from webweave.sources import schemas
+from webweave.sources.snapshot import load_snapshot
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,3 +33,10 @@ def read_seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_crawl_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings files, one row per text line."""
     return spark.read.schema(schemas.CRAWL_CONFIG).parquet(table_path(data_dir, "crawl_config"))
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page snapshot of a data folder: its stored fetches, one row per
+    page key with the lowest ``page_id`` winning (see ``load_snapshot``).
+    This is what a walk looks pages up in instead of fetching them."""
+    return load_snapshot(read_page_fetches(spark, data_dir))
