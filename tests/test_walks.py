@@ -215,3 +215,20 @@ def test_drop_seen_keeps_only_unqueued_keys(spark):
     df = spark.createDataFrame([("a.com", "/x", 1), ("a.com", "/y", 2), ("b.com", "/x", 3)], "host string, path string, n int")
     seen = spark.createDataFrame([("a.com", "/x", True), ("a.com", "/x", False), ("c.com", "/y", True)], "host string, path string, v boolean")
     assert sorted(r.n for r in drop_seen(df, seen, ["host", "path"]).collect()) == [2, 3]
+
+
+def test_apply_page_budget_matches_a_running_count(spark):
+    rng = random.Random(7)
+    rows = []
+    for h in range(40):
+        for seq in range(rng.randint(0, 30)):
+            rows.append((f"h{h}.com", seq, f"/{seq}", rng.random() < 0.6))
+    attempts = spark.createDataFrame(rows, "host string, seq int, path string, visited boolean")
+    for limit in (1, 3, 10):
+        want, visits = [], {}
+        for host, seq, _, ok in rows:
+            if visits.get(host, 0) < limit:
+                want.append((host, seq))
+            visits[host] = visits.get(host, 0) + ok
+        got = sorted((r.host, r.seq) for r in apply_page_budget(attempts, limit).collect())
+        assert got == sorted(want), limit

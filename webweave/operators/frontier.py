@@ -72,18 +72,35 @@ def apply_page_budget(attempts: DataFrame, pages_limit: int = 10) -> DataFrame:
     """Keep each attempt while fewer than ``pages_limit`` earlier attempts of
     its host succeeded.
 
-    ``attempts`` has ``host``, ``seq`` (the host's attempt order) and
-    ``visited``.  Failures use no budget; everything after the
+    ``attempts`` has ``host``, ``seq`` (the host's attempt order, unique per
+    host) and ``visited``.  Failures use no budget; everything after the
     ``pages_limit``-th success is dropped; -1 keeps all and 0 keeps none.
-    The window per host is bounded by the host's attempts.
+
+    An attempt passes exactly when its ``seq`` is at most that of its host's
+    ``pages_limit``-th success (or the host never reaches the limit).  That
+    success is found with a per-host top-``pages_limit`` over successes,
+    which Spark limits within each map task before the shuffle, so a site
+    with a great many attempts is never sorted in one task; the one cutoff
+    row per host is joined back.
     """
     check_pages_limit(pages_limit)
     if pages_limit == -1:
         return attempts
     if pages_limit == 0:
-        return attempts.limit(0)
-    keep = budget_filter(F.col("visited"), ["host"], F.col("seq"), F.lit(pages_limit))
-    return attempts.withColumn("_keep", keep).where("_keep").drop("_keep")
+        return attempts.where(F.lit(False))
+    nth = Window.partitionBy("host").orderBy("seq")
+    cutoff = (
+        attempts.where(F.col("visited"))
+        .select("host", "seq")
+        .withColumn("_n", F.row_number().over(nth))
+        .where(F.col("_n") == F.lit(pages_limit))
+        .select("host", F.col("seq").alias("_last_seq"))
+    )
+    return (
+        attempts.join(cutoff, "host", "left")
+        .where(F.col("_last_seq").isNull() | (F.col("seq") <= F.col("_last_seq")))
+        .drop("_last_seq")
+    )
 
 
 def pace_requests(attempts: DataFrame, crawl_delay_ms: int = 1000) -> DataFrame:
