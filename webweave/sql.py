@@ -8,6 +8,7 @@ tables as views named ``page_fetches``, ``seed_urls`` and
 from __future__ import annotations
 
 from webweave.operators import link_sql
+from webweave.plans import walk_sql
 from webweave.sources import snapshot_sql
 
 
@@ -39,4 +40,7 @@ def oracles() -> dict[str, str]:
         "host_link_profile": link_sql.HOST_LINK_PROFILE,
         "unfetched_link_targets": link_sql.UNFETCHED_LINK_TARGETS,
         "lookup_pages": link_sql.LOOKUP_PAGES,
+        "walk_pages": walk_sql.WALK_PAGES,
+        "pace_requests": walk_sql.PACE_REQUESTS,
+        "unreachable_pages": walk_sql.UNREACHABLE_PAGES,
     }
