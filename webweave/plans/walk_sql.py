@@ -1,4 +1,4 @@
-"""DuckDB statements for the page walk and the queries read from it.
+"""DuckDB statements for the page and site walks and the queries read from them.
 
 The walk here follows one site at a time, literally: a row holds the site's
 queue of paths (which is also its seen set), the BFS level of each queued
@@ -6,10 +6,14 @@ path, a cursor and the visits so far.  Each recursive step attempts the path
 at the cursor and, when it was visited, appends its internal links in
 (marker, pos) order that are not queued yet.  The Spark walk instead
 advances every site one level at a time with joins, so agreement is a real
-check of the FIFO order, the budget and the levels.
+check of the FIFO order, the budget and the levels.  The site walk is one
+queue for the whole crawl in the same form: each step appends the first K
+linked sites of the site at the cursor that are not queued yet, which is
+the sequential rule that the Spark job reaches by deferred acceptance.
 """
 
 from webweave.operators.link_sql import LINKS_CTE
+from webweave.sources.snapshot_sql import SEED_SITES
 
 
 def _walk_cte(pages_limit: int) -> str:
@@ -59,3 +63,59 @@ UNREACHABLE_PAGES = f"""
 WITH RECURSIVE {_walk_cte(-1)}
 SELECT s.host, s.path, s.page_id, coalesce(s.fetch_ok, true) AS fetch_ok
 FROM snapshot s ANTI JOIN attempts a ON a.host = s.host AND a.path = s.path"""
+
+
+def _linked_cte(pages_limit: int) -> str:
+    return f"""{_walk_cte(pages_limit)},
+outlinks AS (
+  SELECT a.host, l.dst_host, a.path, a.seq, l.marker, l.pos
+  FROM attempts a JOIN links l ON l.host = a.host AND l.path = a.path
+  WHERE a.visited AND l.dst_host <> '' AND l.dst_host <> l.host),
+firsts AS (
+  SELECT host, dst_host, path AS first_path, seq, marker, pos FROM outlinks
+  QUALIFY row_number() OVER (PARTITION BY host, dst_host ORDER BY seq, marker, pos) = 1),
+ranked AS MATERIALIZED (
+  SELECT host, dst_host, CAST(row_number() OVER (PARTITION BY host ORDER BY seq, marker, pos) - 1 AS INTEGER) AS link_rank,
+         first_path
+  FROM firsts)"""
+
+
+# Each site's linked sites in first-seen order, from its walk's visited pages.
+LINKED_SITES = f"""
+WITH RECURSIVE {_linked_cte(10)}
+SELECT host, dst_host, link_rank, first_path FROM ranked"""
+
+
+def _site_walk_cte(depth_limit: int, quota: int) -> str:
+    # The sites a queued site appends: its first ``quota`` linked sites not
+    # queued yet, or none at the depth limit.
+    new = (
+        f"(CASE WHEN w.depths[w.cursor + 1] < {int(depth_limit)} AND {int(quota)} > 0 "
+        "THEN list_filter(coalesce(n.nbrs, []::VARCHAR[]), lambda x: NOT list_contains(w.queue, x))"
+        f"[1:{max(int(quota), 1)}] ELSE []::VARCHAR[] END)"
+    )
+    return f"""{_linked_cte(10)},
+nbrs AS MATERIALIZED (SELECT host, list(dst_host ORDER BY link_rank) AS nbrs FROM ranked GROUP BY host),
+seeds AS MATERIALIZED ({SEED_SITES}),
+start AS (SELECT list(host ORDER BY seed_rank) AS q FROM seeds),
+site_walk(queue, depths, parents, cursor) AS (
+  SELECT q, list_transform(q, lambda x: 0), list_transform(q, lambda x: NULL::VARCHAR), 0 FROM start WHERE len(q) > 0
+  UNION ALL
+  SELECT list_concat(w.queue, {new}),
+         list_concat(w.depths, list_transform({new}, lambda x: w.depths[w.cursor + 1] + 1)),
+         list_concat(w.parents, list_transform({new}, lambda x: w.queue[w.cursor + 1])),
+         w.cursor + 1
+  FROM site_walk w LEFT JOIN nbrs n ON n.host = w.queue[w.cursor + 1]
+  WHERE w.cursor < len(w.queue)),
+site_final AS (SELECT queue, depths, parents FROM site_walk WHERE cursor = (SELECT max(cursor) FROM site_walk)),
+site_steps AS (SELECT queue, depths, parents, unnest(range(1, len(queue) + 1)) AS i FROM site_final),
+reached AS (
+  SELECT queue[i] AS host, CAST(depths[i] AS INTEGER) AS depth, parents[i] AS parent_host,
+         CAST(i - 1 AS BIGINT) AS visit_order
+  FROM site_steps)"""
+
+
+# The site walk from the seeds, depth limit 10 and 10 new sites per parent.
+WALK_SITES = f"""
+WITH RECURSIVE {_site_walk_cte(10, 10)}
+SELECT host, depth, parent_host, visit_order FROM reached"""

@@ -43,4 +43,6 @@ def oracles() -> dict[str, str]:
         "walk_pages": walk_sql.WALK_PAGES,
         "pace_requests": walk_sql.PACE_REQUESTS,
         "unreachable_pages": walk_sql.UNREACHABLE_PAGES,
+        "linked_sites": walk_sql.LINKED_SITES,
+        "walk_sites": walk_sql.WALK_SITES,
     }
