@@ -119,3 +119,50 @@ reached AS (
 WALK_SITES = f"""
 WITH RECURSIVE {_site_walk_cte(10, 10)}
 SELECT host, depth, parent_host, visit_order FROM reached"""
+
+# Per site: visited and failed attempts of its walk.
+PAGE_COUNTS = f"""
+WITH RECURSIVE {_walk_cte(10)}
+SELECT host, CAST(count_if(visited) AS BIGINT) AS pages_visited, CAST(count_if(NOT visited) AS BIGINT) AS pages_failed
+FROM attempts GROUP BY host"""
+
+# Per site: response times of its walk's visited pages, missing times ignored.
+RESPONSE_TIME_STATS = f"""
+WITH RECURSIVE {_walk_cte(10)}
+SELECT host, min(response_ms) AS min_response_ms, max(response_ms) AS max_response_ms,
+       avg(response_ms) AS avg_response_ms
+FROM attempts GROUP BY host"""
+
+# Per reached site: how many sites it links to, and the 0/1 flag.
+LINKED_SITE_COUNTS = f"""
+WITH RECURSIVE {_site_walk_cte(10, 10)},
+degree AS (SELECT host, count(*) AS n FROM ranked GROUP BY host)
+SELECT r.host, CAST(coalesce(d.n, 0) AS BIGINT) AS linked_site_count,
+       CAST(coalesce(d.n, 0) > 0 AS INTEGER) AS has_linked_sites
+FROM reached r LEFT JOIN degree d USING (host)"""
+
+# Every request of the crawl on its reached sites, with the site's depth and
+# the start offset under a 1000 ms delay; a reached site with no stored page
+# gets one failed request for its root.
+_CRAWL_ATTEMPTS_CTE = f"""{_site_walk_cte(10, 10)},
+crawl_attempts AS (
+  SELECT r.host, r.depth, a.seq, a.path, a.level, a.page_id, a.visited, a.response_ms
+  FROM reached r JOIN attempts a USING (host)
+  UNION ALL
+  SELECT r.host, r.depth, 0, '/', 0, NULL::BIGINT, false, NULL::DOUBLE
+  FROM reached r WHERE r.host NOT IN (SELECT host FROM keys))"""
+
+CRAWL_ATTEMPTS = f"""
+WITH RECURSIVE {_CRAWL_ATTEMPTS_CTE}
+SELECT host, depth, seq, path, level, page_id, visited, response_ms, CAST(1000 * seq AS BIGINT) AS not_before_ms
+FROM crawl_attempts"""
+
+# Reached sites and their page outcomes per depth.
+CRAWL_DEPTH_COUNTS = f"""
+WITH RECURSIVE {_CRAWL_ATTEMPTS_CTE},
+per_site AS (
+  SELECT host, depth, count_if(visited) AS visited, count_if(NOT visited) AS failed FROM crawl_attempts
+  GROUP BY host, depth)
+SELECT depth, CAST(count(*) AS BIGINT) AS sites, CAST(count_if(visited > 0) AS BIGINT) AS sites_with_visits,
+       CAST(sum(visited) AS BIGINT) AS pages_visited, CAST(sum(failed) AS BIGINT) AS pages_failed
+FROM per_site GROUP BY depth"""

@@ -45,4 +45,9 @@ def oracles() -> dict[str, str]:
         "unreachable_pages": walk_sql.UNREACHABLE_PAGES,
         "linked_sites": walk_sql.LINKED_SITES,
         "walk_sites": walk_sql.WALK_SITES,
+        "page_counts": walk_sql.PAGE_COUNTS,
+        "response_time_stats": walk_sql.RESPONSE_TIME_STATS,
+        "linked_site_counts": walk_sql.LINKED_SITE_COUNTS,
+        "crawl_attempts": walk_sql.CRAWL_ATTEMPTS,
+        "crawl_depth_counts": walk_sql.CRAWL_DEPTH_COUNTS,
     }
