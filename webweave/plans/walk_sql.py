@@ -166,3 +166,22 @@ per_site AS (
 SELECT depth, CAST(count(*) AS BIGINT) AS sites, CAST(count_if(visited > 0) AS BIGINT) AS sites_with_visits,
        CAST(sum(visited) AS BIGINT) AS pages_visited, CAST(sum(failed) AS BIGINT) AS pages_failed
 FROM per_site GROUP BY depth"""
+
+# Per reached site: requests, delays, last start and busy time under a
+# 1000 ms delay.
+CRAWL_SITE_DURATIONS = f"""
+WITH RECURSIVE {_CRAWL_ATTEMPTS_CTE}
+SELECT host, CAST(count(*) AS BIGINT) AS requests, CAST(count_if(path <> '/') AS BIGINT) AS delays,
+       CAST(max(1000 * seq) AS BIGINT) AS last_start_ms,
+       max(1000 * seq) + coalesce(sum(CASE WHEN visited THEN response_ms END), 0.0) AS busy_ms
+FROM crawl_attempts GROUP BY host"""
+
+# The reached sites' links to other sites, and which the crawl followed.
+CRAWL_SITE_EDGES = f"""
+WITH RECURSIVE {_site_walk_cte(10, 10)}
+SELECT l.host, l.dst_host, l.link_rank,
+       coalesce(d.parent_host = l.host, false) AS admitted,
+       d.host IS NOT NULL AS dst_reached, d.depth AS dst_depth
+FROM ranked l
+JOIN reached r ON r.host = l.host
+LEFT JOIN reached d ON d.host = l.dst_host"""

@@ -50,4 +50,6 @@ def oracles() -> dict[str, str]:
         "linked_site_counts": walk_sql.LINKED_SITE_COUNTS,
         "crawl_attempts": walk_sql.CRAWL_ATTEMPTS,
         "crawl_depth_counts": walk_sql.CRAWL_DEPTH_COUNTS,
+        "crawl_site_durations": walk_sql.CRAWL_SITE_DURATIONS,
+        "crawl_site_edges": walk_sql.CRAWL_SITE_EDGES,
     }
