@@ -7,7 +7,7 @@ with the Spark implementation (regular expressions and offsets from split
 gaps), so agreement is a real check.
 """
 
-from webweave.sources.snapshot_sql import SNAPSHOT_CTE
+from webweave.sources.snapshot_sql import SEED_SITES, SNAPSHOT_CTE
 
 _HOST = "regexp_extract({u}, '^(?:https?://)?([^/]*)', 1)"
 _PATH = "'/' || regexp_replace({u}, '^(?:https?://)?[^/]*/*', '')"
@@ -188,3 +188,14 @@ requests AS (
 SELECT r.host, r.path, s.page_id, coalesce(s.fetch_ok, false) AS visited,
        CASE WHEN coalesce(s.fetch_ok, false) THEN s.response_ms END AS response_ms
 FROM requests r LEFT JOIN snapshot s USING (host, path)"""
+
+# Each seed site against the snapshot: stored pages, root page and its links.
+SEED_COVERAGE = f"""
+WITH RECURSIVE {LINKS_CTE},
+seeds AS ({SEED_SITES}),
+stored AS (SELECT host, count(*) AS n FROM snapshot GROUP BY host),
+root AS (SELECT host, coalesce(fetch_ok, true) AS ok FROM snapshot WHERE path = '/'),
+root_links AS (SELECT host, count(*) AS n FROM links WHERE path = '/' GROUP BY host)
+SELECT s.host, s.seed_rank, CAST(coalesce(st.n, 0) AS BIGINT) AS stored_pages, r.host IS NOT NULL AS has_root,
+       coalesce(r.ok, false) AS root_ok, CAST(coalesce(rl.n, 0) AS BIGINT) AS root_links
+FROM seeds s LEFT JOIN stored st USING (host) LEFT JOIN root r USING (host) LEFT JOIN root_links rl USING (host)"""

@@ -185,3 +185,17 @@ SELECT l.host, l.dst_host, l.link_rank,
 FROM ranked l
 JOIN reached r ON r.host = l.host
 LEFT JOIN reached d ON d.host = l.dst_host"""
+
+# Sites the reached sites link to that the crawl never reached, with why.
+CRAWL_BOUNDARY_SITES = f"""
+WITH RECURSIVE {_site_walk_cte(10, 10)},
+outward AS (
+  SELECT l.host, l.dst_host, r.depth FROM ranked l JOIN reached r ON r.host = l.host
+  WHERE l.dst_host NOT IN (SELECT host FROM reached)),
+boundary AS (
+  SELECT dst_host AS host, count(DISTINCT host) AS linking_sites, min(depth) AS min_depth
+  FROM outward GROUP BY dst_host),
+stored AS (SELECT DISTINCT host FROM keys)
+SELECT b.host, CAST(b.linking_sites AS BIGINT) AS linking_sites, CAST(b.min_depth AS INTEGER) AS min_parent_depth,
+       CASE WHEN b.min_depth >= 10 THEN 'depth' ELSE 'quota' END AS cut_by, s.host IS NOT NULL AS stored
+FROM boundary b LEFT JOIN stored s USING (host)"""

@@ -52,4 +52,6 @@ def oracles() -> dict[str, str]:
         "crawl_depth_counts": walk_sql.CRAWL_DEPTH_COUNTS,
         "crawl_site_durations": walk_sql.CRAWL_SITE_DURATIONS,
         "crawl_site_edges": walk_sql.CRAWL_SITE_EDGES,
+        "crawl_boundary_sites": walk_sql.CRAWL_BOUNDARY_SITES,
+        "seed_coverage": link_sql.SEED_COVERAGE,
     }
