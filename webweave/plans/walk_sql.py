@@ -199,3 +199,18 @@ stored AS (SELECT DISTINCT host FROM keys)
 SELECT b.host, CAST(b.linking_sites AS BIGINT) AS linking_sites, CAST(b.min_depth AS INTEGER) AS min_parent_depth,
        CASE WHEN b.min_depth >= 10 THEN 'depth' ELSE 'quota' END AS cut_by, s.host IS NOT NULL AS stored
 FROM boundary b LEFT JOIN stored s USING (host)"""
+
+# Per seed: the reached sites descending from it through their parents.
+CRAWL_SEED_REACH = f"""
+WITH RECURSIVE {_CRAWL_ATTEMPTS_CTE},
+owner(host, seed) AS (
+  SELECT host, host FROM reached WHERE depth = 0
+  UNION ALL
+  SELECT r.host, o.seed FROM reached r JOIN owner o ON r.parent_host = o.host),
+visits AS (SELECT host, count_if(visited) AS n FROM crawl_attempts GROUP BY host),
+per_seed AS (
+  SELECT o.seed, count(*) AS sites, max(r.depth) AS max_depth, sum(coalesce(v.n, 0)) AS pages_visited
+  FROM owner o JOIN reached r USING (host) LEFT JOIN visits v USING (host) GROUP BY o.seed)
+SELECT s.host, s.seed_pos, s.seed_rank, CAST(p.sites AS BIGINT) AS sites, CAST(p.max_depth AS INTEGER) AS max_depth,
+       CAST(p.pages_visited AS BIGINT) AS pages_visited
+FROM seeds s JOIN per_seed p ON p.seed = s.host"""

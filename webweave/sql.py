@@ -54,4 +54,5 @@ def oracles() -> dict[str, str]:
         "crawl_site_edges": walk_sql.CRAWL_SITE_EDGES,
         "crawl_boundary_sites": walk_sql.CRAWL_BOUNDARY_SITES,
         "seed_coverage": link_sql.SEED_COVERAGE,
+        "crawl_seed_reach": walk_sql.CRAWL_SEED_REACH,
     }
