@@ -34,7 +34,7 @@ from webweave.sources.tables import table_path
 COUNTER_BITS = 20
 COUNTER_PART = 1 << 16
 SMALL_ENTRY = 32
-SHARED_RARE = 3
+EXTENDED = 1 << 30
 SKETCH = [f"bits{i}" for i in range(4)]
 
 
@@ -116,19 +116,26 @@ def _frequent(counters: DataFrame) -> bytes:
     return bytes(summed.coalesce(1).mapInArrow(last, "bits binary").first()["bits"])
 
 
+def _shared_rare(size: int) -> int:
+    """How many of their first rare shingles two similar sets must share at
+    least, given that many more in the prefix.  Large sets share a few by chance."""
+    return 3 + size // 64
+
+
 def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, bool, int]:
-    """Index entries of a set, whether its prefix reaches frequent shingles, and
-    how many rare shingles it has."""
+def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """Index entries of a set, how many a similar set shares with it (``EXTENDED``
+    if the prefix reaches frequent shingles), and how many rare shingles it has."""
     size = len(tokens)
     spare = size - _least_overlap(size, percent)
     is_frequent = frequent[tokens >> np.uint64(64 - COUNTER_BITS)]
     rare = tokens[~is_frequent]
-    if len(rare) >= spare + SHARED_RARE:
-        return rare[: spare + SHARED_RARE], False, len(rare)
+    shares = _shared_rare(size)
+    if len(rare) >= spare + shares:
+        return rare[: spare + shares], shares, len(rare)
     entries = [rare]
     need = spare + 1 - len(rare)
     if need > 0:
@@ -139,7 +146,7 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np
         for band in {size.bit_length(), _least_overlap(size, percent).bit_length()}:
             classes = max(1, 1 << band >> 6)
             group = (common & np.uint64(classes - 1)).astype(np.int64)
-            # Sets without a link can differ in all but one shingle of a class.
+            # A class of n shingles leaves room for n - 1 that differ.
             order = np.argsort(group, kind="stable")
             rank = np.empty(len(common), dtype=np.int64)
             starts = np.searchsorted(group[order], np.arange(classes))
@@ -149,30 +156,30 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np
                 chosen = common[:stop][group[:stop] == member]
                 left, right = np.triu_indices(len(chosen), 1)
                 entries.append(mix(chosen[left] * np.uint64(3) + mix(chosen[right] + np.uint64(band))))
-    return np.concatenate(entries), True, len(rare)
+    return np.concatenate(entries), EXTENDED, len(rare)
 
 
 def _index(documents: DataFrame, words: int, percent: int, frequent_bits: bytes) -> DataFrame:
-    """``entry, key, extended, rank`` for every document's set."""
+    """``entry, key, shares, rank`` for every document's set."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.unpackbits(np.frombuffer(frequent_bits, np.uint8)).astype(bool)
         for batch in batches:
             for block in blocks(batch.column(0).to_pylist(), lower=True):
-                found, keys, extended, ranks = [], [], [], []
+                found, keys, shares, ranks = [], [], [], []
                 for tokens in _sets(block, words):
                     if len(tokens):
-                        entries, more, rare = _entries(tokens, frequent, percent)
+                        entries, least, rare = _entries(tokens, frequent, percent)
                         key = _key(tokens)
                         found.append(entries)
                         keys.append(np.full(len(entries), key))
-                        extended.append(np.full(len(entries), more))
+                        shares.append(np.full(len(entries), least, dtype=np.int32))
                         ranks.append(np.full(len(entries), (min(rare, 32767) << 48) | (key & 0xFFFFFFFFFFFF)))
                 if found:
-                    columns = [np.concatenate(found).view(np.int64), *map(np.concatenate, (keys, extended, ranks))]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "key", "extended", "rank"])
+                    columns = [np.concatenate(found).view(np.int64), *map(np.concatenate, (keys, shares, ranks))]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "key", "shares", "rank"])
 
-    return documents.select(F.col("text").cast("binary")).mapInArrow(index, "entry long, key long, extended boolean, rank long")
+    return documents.select(F.col("text").cast("binary")).mapInArrow(index, "entry long, key long, shares int, rank long")
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
@@ -241,24 +248,33 @@ def similar_groups(
         .select("entry", "size", "lead")
     )
     shared = write_table(
-        index.select("entry", "key", "extended").join(shared, "entry").distinct(), f"{folder}/shared"
+        index.select("entry", "key", "shares").join(shared, "entry").distinct(), f"{folder}/shared"
     )
     small, large = shared.where(F.col("size") <= SMALL_ENTRY), shared.where(F.col("size") > SMALL_ENTRY)
     met = small.alias("x").join(small.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.key") < F.col("y.key")))
+    # Two extended prefixes need to meet once only; otherwise the other one tells.
+    least = F.least("x.shares", "y.shares")
     met = met.select(
-        F.col("x.key").alias("a"), F.col("y.key").alias("b"), (F.col("x.extended") & F.col("y.extended")).alias("enough")
+        F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.when(least == EXTENDED, 1).otherwise(least).alias("least")
     )
     led = large.where("key <> lead").select(
-        F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b"), F.lit(True).alias("enough")
+        F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b"), F.lit(1).alias("least")
     )
     pairs = (
         met.union(led)
         .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("entries"), F.max("enough").alias("enough"))
-        .where(F.col("enough") | (F.col("entries") >= SHARED_RARE))
+        .agg(F.count(F.lit(1)).alias("entries"), F.min("least").alias("least"))
+        .where("entries >= least")
     )
     pairs = pairs.join(sets.alias("s"), F.col("a") == F.col("s.key")).join(sets.alias("t"), F.col("b") == F.col("t.key"))
-    pairs = write_table(pairs.where(_may_link(percent, "s", "t")).select("a", "b"), f"{folder}/pairs")
+    pairs = write_table(pairs.where(_may_link(percent, "s", "t")).select("a", "b", "entries"), f"{folder}/pairs")
+    # Each set is compared with the one it shares most with first, and with the
+    # leads of its large entries.
+    ends = pairs.select("a", "b", "entries", F.explode(F.array("a", "b")).alias("end"))
+    closest = ends.groupBy("end").agg(F.max_by(F.struct("a", "b"), "entries").alias("pair")).select("pair.*")
+    begin = write_table(
+        closest.union(led.select("a", "b").join(pairs, ["a", "b"], "left_semi")).distinct(), f"{folder}/begin"
+    )
 
     wanted = pairs.select("a").union(pairs.select("b")).union(large.select("key")).distinct().toDF("key")
     wanted = wanted.join(sets, "key").select(F.col("first_id").alias("doc_id"), "key")
@@ -268,11 +284,17 @@ def similar_groups(
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["key", "tokens"])
 
     full = map_texts(documents.join(wanted, "doc_id"), ["key"], "text", tokens, "key long, tokens binary")
-    full = write_table(full.dropDuplicates(["key"]), f"{folder}/tokens")
-    links = write_table(_verified(pairs, full, percent), f"{folder}/links-1")
+    full = write_table(full, f"{folder}/tokens")
+    links = write_table(_verified(begin, full, percent), f"{folder}/links-1")
     groups = connected_components(spark, links)
 
-    # What large entries hold besides the pairs compared so far.
+    # All other pairs matter only if their sets are still in different groups.
+    def unsettled(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            named = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+            pairs = pairs.join(named, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+        return pairs.where("group_a <> group_b").select("a", "b")
+
     placed = large.select("entry", "key").join(sets, "key").join(groups, F.col("key") == F.col("node"), "left")
     placed = placed.select("entry", "key", "n", *SKETCH, F.coalesce("component", "key").alias("component"))
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -282,7 +304,8 @@ def similar_groups(
         (F.col("s.entry") == F.col("t.entry")) & (F.col("s.key") < F.col("t.key"))
         & (F.col("s.component") != F.col("t.component")) & _may_link(percent, "s", "t"),
     )
-    rest = rest.select(F.col("s.key").alias("a"), F.col("t.key").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    rest = rest.select(F.col("s.key").alias("a"), F.col("t.key").alias("b"))
+    rest = rest.union(unsettled(pairs)).distinct().join(begin, ["a", "b"], "left_anti")
     more = write_table(_verified(rest, full, percent), f"{folder}/links-2")
     if not more.isEmpty():
         groups = connected_components(spark, links.union(more))
