@@ -57,6 +57,9 @@ def _marker_regex(marker: str) -> str:
     return marker + "(" + _TOKEN_BODY + ")" + _TOKEN_END
 
 
+TOKEN_BLOCK = 200
+
+
 def marker_tokens(text: Column, marker: str) -> Column:
     """Array of struct(pos, token) for one marker's scan of ``text``.
 
@@ -89,7 +92,36 @@ def marker_tokens(text: Column, marker: str) -> Column:
             F.array_append(acc["out"], F.struct(pos.alias("pos"), s["token"].alias("token"))).alias("out"),
         )
 
-    return F.aggregate(steps, start, step)["out"]
+    # Appending copies an array, so the offsets are found in blocks: a block's
+    # length needs no array, and then each block is placed at its own start.
+    def place(found: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(found) - 1) / TOKEN_BLOCK).cast("int"))
+        blocks = F.transform(
+            F.sequence(F.lit(0), last), lambda k: F.slice(found, k * TOKEN_BLOCK + 1, F.lit(TOKEN_BLOCK))
+        )
+        return F.element_at(F.transform(F.array(blocks), starts_and_tokens), 1)
+
+    def length(block: Column) -> Column:
+        return F.aggregate(
+            block, F.lit(0), lambda n, s: n + s["gap"] + F.length(s["token"]) + F.lit(width + 1)
+        )
+
+    def starts_and_tokens(blocks: Column) -> Column:
+        ends = F.aggregate(
+            F.transform(blocks, length),
+            F.array(F.lit(0)),
+            lambda acc, n: F.array_append(acc, F.element_at(acc, -1) + n),
+        )
+        placed = F.zip_with(
+            blocks,
+            F.slice(ends, 1, F.size(blocks)),
+            lambda block, first: F.aggregate(
+                block, F.struct(first.alias("end"), start["out"].alias("out")), step
+            )["out"],
+        )
+        return F.flatten(placed)
+
+    return F.element_at(F.transform(F.array(steps), place), 1)
 
 
 def link_verdict(

@@ -13,7 +13,6 @@ as a data team would read a finished crawl instead of re-running it.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ from webweave.operators.site_stats import (
     response_time_stats_legacy,
     visited_pages,
 )
-from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, run_crawls
+from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, require_seeds, run_crawls
 from webweave.plans.walk_pages import walk_pages
 from webweave.plans.walk_sites import linked_sites, reachable_sites, walk_sites
 from webweave.session import new_work_dir, write_table
@@ -49,7 +48,6 @@ from webweave.sources.snapshot import (
     fetch_quarantine,
     host_fetch_stats,
     load_snapshot,
-    null_url_rejects,
     snapshot_key_conflicts,
     snapshot_keys,
     split_urls,
@@ -70,12 +68,15 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_page_fetches(spark, data_dir)
 
 
-def _stamp(data_dir: str) -> tuple:
-    """Modification times of the input tables, where the folder is local."""
+def _stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Time and size of the input tables' files, on any storage Spark reads."""
+    jvm = spark.sparkContext._jvm
     out = []
     for name in ("page_fetches", "seed_urls", "crawl_config"):
-        p = table_path(data_dir, name)
-        out.append(os.stat(p).st_mtime_ns if os.path.exists(p) else None)
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listStatus(path) if fs.exists(path) else []
+        out.append(tuple(sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in files)))
     return tuple(out)
 
 
@@ -84,11 +85,11 @@ _SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed snapshot, written once per session and data folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir))
     if key not in _SNAPSHOTS:
         work = new_work_dir(spark, "snapshot")
         fetches = _fetches(spark, data_dir)
-        write_table(null_url_rejects(fetches), f"{work}/rejects")
+        write_table(fetch_quarantine(fetches), f"{work}/rejects")
         _SNAPSHOTS[key] = write_table(load_snapshot(fetches), f"{work}/snapshot")
     return _SNAPSHOTS[key]
 
@@ -137,7 +138,7 @@ _LINKS: dict[tuple, DataFrame] = {}
 
 def link_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's link table, written once per session and data folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir))
     if key not in _LINKS:
         _LINKS[key] = write_table(extract_links(snapshot_table(spark, data_dir)), f"{new_work_dir(spark, 'links')}")
     return _LINKS[key]
@@ -227,7 +228,7 @@ _WALKS: dict[tuple, DataFrame] = {}
 
 def page_walk(spark: SparkSession, data_dir: str, pages_limit: int = 10) -> DataFrame:
     """Attempts of every stored site's page walk, stored once per limit."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), pages_limit)
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), pages_limit)
     if key not in _WALKS:
         snap = snapshot_table(spark, data_dir)
         _WALKS[key] = walk_pages(
@@ -311,9 +312,9 @@ _CRAWLS: dict[tuple, CrawlResult] = {}
 def crawl_tables(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> CrawlResult:
     """Run (or reuse, within a session) the crawl of a data folder."""
     settings.validate()
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), settings)
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), settings)
     if key not in _CRAWLS:
-        seeds = _seeds(spark, data_dir)
+        seeds = require_seeds(_seeds(spark, data_dir))  # before anything is written
         _CRAWLS[key] = crawl_one(spark, snapshot_table(spark, data_dir), seeds, settings)
     return _CRAWLS[key]
 
@@ -340,36 +341,44 @@ def linked_site_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_job(spark, data_dir).select("host", "linked_site_count", "has_linked_sites")
 
 
-def site_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_report(crawl_job(spark, data_dir)).select("host", "report")
+def _site_reports(spark: SparkSession, data_dir: str, settings: CrawlSettings, legacy: bool) -> DataFrame:
+    """Each reached site's report, also written as text files beside the crawl."""
+    result = crawl_tables(spark, data_dir, settings)
+    reports = site_report(result.summary, legacy=legacy).select("host", "report")
+    write_reports(reports, f"{result.work_dir}/site_report{'_legacy' if legacy else ''}")
+    return reports
+
 
+def site_report_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    return _site_reports(spark, data_dir, settings, legacy=False)
 
-def site_report_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return site_report(crawl_job(spark, data_dir), legacy=True).select("host", "report")
 
+def site_report_legacy_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    return _site_reports(spark, data_dir, settings, legacy=True)
 
-def _crawl_reports(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
-    result = crawl_tables(spark, data_dir)
+
+def _crawl_reports(spark: SparkSession, data_dir: str, settings: CrawlSettings, legacy: bool) -> DataFrame:
+    result = crawl_tables(spark, data_dir, settings)
     reports = site_report(result.summary, legacy=legacy).select("host", "visit_order", "report")
     out = write_table(reports, f"{result.work_dir}/reports{'_legacy' if legacy else ''}_table")
     write_reports(out, f"{result.work_dir}/reports{'_legacy' if legacy else ''}_text", "visit_order")
     return out
 
 
-def crawl_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl_reports(spark, data_dir, legacy=False)
+def crawl_reports_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    return _crawl_reports(spark, data_dir, settings, legacy=False)
 
 
-def crawl_reports_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl_reports(spark, data_dir, legacy=True)
+def crawl_reports_legacy_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    return _crawl_reports(spark, data_dir, settings, legacy=True)
 
 
-def crawl_attempts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _drop_run(crawl_tables(spark, data_dir).attempts)
+def crawl_attempts_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    return _drop_run(crawl_tables(spark, data_dir, settings).attempts)
 
 
-def crawl_site_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = crawl_tables(spark, data_dir)
+def crawl_site_edges_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    result = crawl_tables(spark, data_dir, settings)
     sites = result.sites.drop("run")
     edges = result.site_edges.drop("run", "first_path").join(sites.select("host"), "host")
     admitted = sites.where(F.col("parent_host").isNotNull()).select(
@@ -390,8 +399,8 @@ def crawl_site_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawl_depth_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = crawl_job(spark, data_dir)
+def crawl_depth_counts_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    summary = crawl_job(spark, data_dir, settings)
     return summary.groupBy("depth").agg(
         F.count(F.lit(1)).alias("sites"),
         F.count_if(F.col("pages_visited") > 0).alias("sites_with_visits"),
@@ -400,13 +409,13 @@ def crawl_depth_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawl_seed_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_seed_reach_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
     """Per seed: the reached sites descending from it through parents.
 
     A site's seed is its parent's seed, so the seed column is carried down
     one depth at a time (one join per depth, no recursion per row).
     """
-    result = crawl_tables(spark, data_dir)
+    result = crawl_tables(spark, data_dir, settings)
     sites = result.sites.drop("run")
     max_depth = sites.agg(F.max("depth")).first()[0] or 0
     owner = sites.where(F.col("depth") == 0).select("host", F.col("host").alias("seed"))
@@ -432,8 +441,8 @@ def crawl_seed_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawl_site_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    attempts = crawl_tables(spark, data_dir).attempts
+def crawl_site_durations_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    attempts = crawl_tables(spark, data_dir, settings).attempts
     return attempts.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("path") != "/").alias("delays"),
@@ -446,7 +455,7 @@ def crawl_site_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_boundary_sites_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    edges = crawl_site_edges_job(spark, data_dir)
+    edges = crawl_site_edges_job(spark, data_dir, settings)
     result = crawl_tables(spark, data_dir, settings)
     depth = result.sites.drop("run").select("host", "depth")
     stored = snapshot_table(spark, data_dir).select("host").distinct().withColumn("stored", F.lit(True))
@@ -470,8 +479,8 @@ def crawl_boundary_sites_job(spark: SparkSession, data_dir: str, settings: Crawl
     )
 
 
-def crawl_unreached_stored_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = crawl_tables(spark, data_dir)
+def crawl_unreached_stored_sites_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    result = crawl_tables(spark, data_dir, settings)
     snap = snapshot_table(spark, data_dir)
     sites = result.sites.drop("run").select("host")
     stored = snap.groupBy("host").agg(F.count(F.lit(1)).alias("stored_pages"))
@@ -526,6 +535,35 @@ def seed_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_rejects(config: DataFrame) -> DataFrame:
+    """The parsed settings files that cannot be crawled with, and why."""
+    return config.where(~F.col("valid")).select("profile", "error")
+
+
+def crawl_profile_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings files that a batch of crawls refuses."""
+    return profile_rejects(parse_crawl_config(read_crawl_config(spark, data_dir)))
+
+
+def page_depths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored page's click depth from its site's root, null if cut off."""
+    levels = page_walk(spark, data_dir, -1).select("host", "path", "level")
+    return snapshot_table(spark, data_dir).select("host", "path", "page_id").join(levels, ["host", "path"], "left")
+
+
+def site_link_reciprocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each linked pair of stored sites, the links in either direction."""
+    stored = snapshot_table(spark, data_dir).select("host").distinct()
+    links = site_links_job(spark, data_dir).join(stored.withColumnRenamed("host", "dst_host"), "dst_host", "left_semi")
+    forward = F.col("host") < F.col("dst_host")
+    none = F.lit(0).cast("long")
+    pairs = links.groupBy(F.least("host", "dst_host").alias("host_a"), F.greatest("host", "dst_host").alias("host_b")).agg(
+        F.sum(F.when(forward, F.col("links")).otherwise(none)).alias("links_a_to_b"),
+        F.sum(F.when(forward, none).otherwise(F.col("links"))).alias("links_b_to_a"),
+    )
+    return pairs.withColumn("reciprocal", (F.col("links_a_to_b") > 0) & (F.col("links_b_to_a") > 0))
+
+
 def crawl_by_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One crawl per valid settings file, all runs sharing each level's jobs.
 
@@ -536,7 +574,9 @@ def crawl_by_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     config = write_table(
         parse_crawl_config(read_crawl_config(spark, data_dir)), new_work_dir(spark, "crawl-config")
     )
-    valid = config.where("valid").orderBy("profile").collect()  # one row per settings file
+    write_table(profile_rejects(config), new_work_dir(spark, "crawl-rejects"))
+    limits = ["crawl_delay_ms", "max_threads", "depth_limit", "pages_limit", "linked_sites_limit"]
+    valid = config.where("valid").select("profile", *limits).orderBy("profile").collect()  # one row per settings file
     if not valid:
         return spark.createDataFrame([], T.StructType([T.StructField("profile", T.StringType())] + SUMMARY.fields))
     runs = {i: CrawlSettings(

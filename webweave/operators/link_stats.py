@@ -67,7 +67,7 @@ def site_in_degree(site_link_table: DataFrame, snapshot: DataFrame) -> DataFrame
             + 1
         ).cast("int"),
     ).select("linking_sites", "rank")
-    return per_host.join(F.broadcast(above), "linking_sites").select(
+    return per_host.join(above, "linking_sites").select(
         "host", "linking_sites", "links", "stored", "rank"
     )
 

@@ -91,6 +91,24 @@ def _marked_buckets(spark: SparkSession, path: str) -> int | None:
     return int(found[0].getPath().getName().split("=", 1)[1])
 
 
+def claim_folder(spark: SparkSession, path: str, *inputs: DataFrame) -> None:
+    """Tie a work folder to the rows of its inputs, settings included.
+
+    A run that resumes in the folder must have the same inputs; others raise a
+    ``ValueError`` instead of returning the earlier run's answer.
+    """
+    parts = []
+    for df in inputs:
+        total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        parts.append(str(tuple(df.agg(F.count(F.lit(1)), total).first())))
+    name = "_for=" + hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+    fs, hpath = _fs_and_path(spark, f"{path}/_for=*")
+    found = [f.getPath().getName() for f in fs.globStatus(hpath) or []]
+    if found and found != [name]:
+        raise ValueError(f"{path} holds a run with other inputs or settings")
+    _touch(spark, f"{path}/{name}")
+
+
 class BucketedTable:
     """A Parquet table hash-bucketed by key columns, kept in the session catalog.
 
@@ -124,9 +142,10 @@ class BucketedTable:
         self.schema = schema
         self.keys = keys
         self.level_col = level_col
-        self.buckets = _marked_buckets(spark, self.path) or buckets or int(
-            spark.conf.get("spark.sql.shuffle.partitions")
-        )
+        marked = _marked_buckets(spark, self.path)
+        if marked is None and path_exists(spark, f"{self.path}/_complete"):
+            raise RuntimeError(f"{self.path} does not say how many buckets it was written with")
+        self.buckets = marked or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = "webweave_" + hashlib.sha1(self.path.encode()).hexdigest()[:20]
         data_cols = [f for f in schema.fields if f.name != level_col]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
@@ -160,6 +179,8 @@ class BucketedTable:
     def write(self, df: DataFrame) -> int:
         """Replace the whole (unlevelled) table with ``df``."""
         count = self._insert(df, "")
+        # Overwriting the whole table also removed the note of its bucket count.
+        _touch(self.spark, f"{self.path}/_buckets={self.buckets}")
         _touch(self.spark, f"{self.path}/_complete")
         return count
 

@@ -131,6 +131,8 @@ def walk_pages_runs(
     work = work_dir or new_work_dir(spark, "page-walk")
     if unbounded is None:
         unbounded = not starts.where(F.col("pages_limit") < 0).isEmpty()
+    if work_dir:
+        storage.claim_folder(spark, work, starts, keys, edges)
     keys_p = _bucketed(spark, keys, f"{work}/keys", KEYS)
     edges_p = _bucketed(spark, edges, f"{work}/edges", EDGES)
     # Every request ever queued, one partition per level, bucketed like the

@@ -46,9 +46,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    # The declared schema also keeps the types of partition columns, whose
+    # values Spark would otherwise guess from folder names.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def global_ordinal(df: DataFrame, order: list[Column], name: str) -> DataFrame:

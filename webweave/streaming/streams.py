@@ -22,11 +22,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webweave.operators.links import external_links, link_candidates, links_from_candidates
+from webweave.plans.storage import path_exists
 from webweave.session import checkpoint_root, new_work_dir
 from webweave.sources.schemas import PAGE_FETCHES, SNAPSHOT
 from webweave.sources.snapshot import with_page_key
@@ -73,10 +73,8 @@ def run_to_end(
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # no batch has written yet
-        return None
+    """The change log, or None while no batch has written to it."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def current(log: DataFrame, key_cols: list[str]) -> DataFrame:
