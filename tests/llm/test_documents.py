@@ -48,6 +48,18 @@ def test_similar_groups_equal_all_pairs(documents, words, percent):
     assert len(set(group.values())) < len(group)
 
 
+def test_class_counts_never_overstate_a_difference():
+    chance = np.random.default_rng(2)
+    for size in (3, 255, 256, 300, 1000, 5000):
+        for left_out in (0, 1, size // 5, size - 1):
+            tokens = np.unique(chance.integers(0, 1 << 63, size, dtype=np.uint64))
+            other = np.delete(tokens, chance.choice(size, left_out, replace=False))
+            bound = shingle_join._least_difference(*map(shingle_join._class_counts, (tokens, other)))
+            assert bound <= left_out
+    unrelated = [np.unique(chance.integers(0, 1 << 63, 3000, dtype=np.uint64)) for _ in range(2)]
+    assert shingle_join._least_difference(*map(shingle_join._class_counts, unrelated)) > 1500
+
+
 def test_frequent_shingles_are_indexed_as_pairs():
     """Two similar sets of nothing but frequent shingles share an index entry."""
     chance = np.random.default_rng(1)

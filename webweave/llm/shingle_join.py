@@ -34,6 +34,8 @@ from webweave.sources.tables import table_path
 COUNTER_BITS = 20
 COUNTER_PART = 1 << 16
 SMALL_ENTRY = 32
+COUNTED_SET = 256
+REMEMBERED_SETS = 1_000_000
 EXTENDED = 1 << 30
 SKETCH = [f"bits{i}" for i in range(4)]
 
@@ -56,15 +58,34 @@ def _key(tokens: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def _class_counts(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of about n / 3 classes, up to 255; none for
+    small sets, which their folded bits tell apart."""
+    if len(tokens) < COUNTED_SET:
+        return b""
+    classes = 1 << len(tokens).bit_length() >> 2
+    counts = np.bincount((tokens & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound for the tokens that only one of two sets has, from their class counts."""
+    if not a or not b:
+        return 0
+    fewer = min(len(a), len(b))
+    x, y = (np.frombuffer(c, np.uint8).reshape(-1, fewer).sum(axis=0, dtype=np.int64) for c in (a, b))
+    return int(np.abs(x - y).sum())
+
+
 def _profiles(documents: DataFrame, words: int) -> DataFrame:
-    """One row per document (set size, key, folded bits) and, in rows without a
+    """One row per document (set size, key, folded bits, class counts) and, in rows without a
     key, each task's counters of all shingles."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
-        names = ["doc_id", "n", "key", *SKETCH, "part", "counters"]
+        names = ["doc_id", "n", "key", *SKETCH, "classes", "part", "counters"]
         for batch in batches:
-            rows = []
+            rows, classes = [], []
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for block in blocks(texts, lower=True):
                 for i, tokens in enumerate(_sets(block, words)):
@@ -72,18 +93,20 @@ def _profiles(documents: DataFrame, words: int) -> DataFrame:
                     parity = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
                     folded = np.packbits(parity.astype(np.uint8)).view(np.int64).tolist()
                     rows.append((ids[block.first_row + i], len(tokens), _key(tokens), *folded))
+                    classes.append(_class_counts(tokens))
             if rows:
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                columns.append(pa.array(classes, pa.binary()))
                 empty = [pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns + empty, names=names)
         parts = [counters[i : i + COUNTER_PART].tobytes() for i in range(0, len(counters), COUNTER_PART)]
-        none = [pa.nulls(len(parts), pa.int64()) for _ in range(7)]
+        none = [pa.nulls(len(parts), pa.int64()) for _ in range(7)] + [pa.nulls(len(parts), pa.binary())]
         filled = [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())]
         yield pa.RecordBatch.from_arrays(none + filled, names=names)
 
     rows = documents.select("doc_id", F.col("text").cast("binary"))
     longs = ", ".join(f"{c} long" for c in SKETCH)
-    return rows.mapInArrow(profile, f"doc_id long, n long, key long, {longs}, part int, counters binary")
+    return rows.mapInArrow(profile, f"doc_id long, n long, key long, {longs}, classes binary, part int, counters binary")
 
 
 def _frequent(counters: DataFrame) -> bytes:
@@ -160,17 +183,24 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np
 
 
 def _index(documents: DataFrame, words: int, percent: int, frequent_bits: bytes) -> DataFrame:
-    """``entry, key, shares, rank`` for every document's set."""
+    """``entry, key, shares, rank`` for every set.
+
+    A task indexes equal sets once, as long as it remembers them.  Readers drop
+    what is indexed again."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed: set[int] = set()
         frequent = np.unpackbits(np.frombuffer(frequent_bits, np.uint8)).astype(bool)
         for batch in batches:
             for block in blocks(batch.column(0).to_pylist(), lower=True):
                 found, keys, shares, ranks = [], [], [], []
                 for tokens in _sets(block, words):
-                    if len(tokens):
+                    key = _key(tokens)
+                    if len(tokens) and key not in indexed:
+                        if len(indexed) >= REMEMBERED_SETS:
+                            indexed.clear()
+                        indexed.add(key)
                         entries, least, rare = _entries(tokens, frequent, percent)
-                        key = _key(tokens)
                         found.append(entries)
                         keys.append(np.full(len(entries), key))
                         shares.append(np.full(len(entries), least, dtype=np.int32))
@@ -193,6 +223,22 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     )
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that sizes, folded bits and class counts leave possible.
+
+    The counts take a small part of the room of the full sets, which only the
+    pairs left here need."""
+
+    @F.pandas_udf("long")
+    def difference(a, b):
+        return type(a)([_least_difference(x, y) for x, y in zip(a, b)], dtype="int64")
+
+    joined = pairs.join(sets.alias("s"), F.col("a") == F.col("s.key")).join(sets.alias("t"), F.col("b") == F.col("t.key"))
+    joined = joined.where(_may_link(percent, "s", "t")).withColumn("differing", difference("s.classes", "t.classes"))
+    possible = (100 + percent) * F.col("differing") <= (100 - percent) * (F.col("s.n") + F.col("t.n"))
+    return joined.where(possible).select(*pairs.columns)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -232,7 +278,7 @@ def similar_groups(
     profiles = stored.where("part is null").drop("part", "counters")
     sets = write_table(
         profiles.where("n > 0").groupBy("key").agg(
-            F.min("doc_id").alias("first_id"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in SKETCH]
+            F.min("doc_id").alias("first_id"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in (*SKETCH, "classes")]
         ),
         f"{folder}/sets",
     )
@@ -266,8 +312,7 @@ def similar_groups(
         .agg(F.count(F.lit(1)).alias("entries"), F.min("least").alias("least"))
         .where("entries >= least")
     )
-    pairs = pairs.join(sets.alias("s"), F.col("a") == F.col("s.key")).join(sets.alias("t"), F.col("b") == F.col("t.key"))
-    pairs = write_table(pairs.where(_may_link(percent, "s", "t")).select("a", "b", "entries"), f"{folder}/pairs")
+    pairs = write_table(_alike(pairs.select("a", "b", "entries"), sets, percent), f"{folder}/pairs")
     # Each set is compared with the one it shares most with first, and with the
     # leads of its large entries.
     ends = pairs.select("a", "b", "entries", F.explode(F.array("a", "b")).alias("end"))
@@ -305,7 +350,8 @@ def similar_groups(
         & (F.col("s.component") != F.col("t.component")) & _may_link(percent, "s", "t"),
     )
     rest = rest.select(F.col("s.key").alias("a"), F.col("t.key").alias("b"))
-    rest = rest.union(unsettled(pairs)).distinct().join(begin, ["a", "b"], "left_anti")
+    rest = _alike(rest.distinct(), sets, percent).union(unsettled(pairs)).distinct()
+    rest = rest.join(begin, ["a", "b"], "left_anti")
     more = write_table(_verified(rest, full, percent), f"{folder}/links-2")
     if not more.isEmpty():
         groups = connected_components(spark, links.union(more))
