@@ -49,6 +49,26 @@ def test_page_walk_resumes_with_other_partitions(spark, data_root, scratch, no_b
         walk(3, "stopped")
 
 
+def test_crawl_job_resumes_in_its_folder(spark, data_root, scratch, no_broadcast, monkeypatch):
+    folder, work = f"{data_root}/sf0.001", os.path.join(scratch, "crawl")
+    whole = sorted(map(str, jobs.crawl_job(spark, folder, TIGHT).collect()))
+    written = storage.BucketedTable.write_level
+
+    def stop(self, df, level):
+        if level == 1 and self.level_col == "depth":
+            raise KeyboardInterrupt
+        return written(self, df, level)
+
+    monkeypatch.setattr(storage.BucketedTable, "write_level", stop)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.crawl_job(spark, folder, TIGHT, work)
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    assert sorted(map(str, jobs.crawl_job(spark, folder, TIGHT, work).collect())) == whole
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        jobs.crawl_job(spark, folder, CrawlSettings(depth_limit=2, linked_sites_limit=2), work)
+
+
 def walk_pages_of(spark, pages, links, limit, folder):
     out = walk_pages(spark, pages, page_edges(links), limit, work_dir=folder)
     return [(r.host, r.seq, r.path, r.visited) for r in out.collect()]

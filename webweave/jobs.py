@@ -226,13 +226,15 @@ def unfetched_link_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _WALKS: dict[tuple, DataFrame] = {}
 
 
-def page_walk(spark: SparkSession, data_dir: str, pages_limit: int = 10) -> DataFrame:
-    """Attempts of every stored site's page walk, stored once per limit."""
-    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), pages_limit)
+def page_walk(
+    spark: SparkSession, data_dir: str, pages_limit: int = 10, work_dir: str | None = None
+) -> DataFrame:
+    """Attempts of every stored site's page walk, stored once per limit and folder."""
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), pages_limit, work_dir)
     if key not in _WALKS:
         snap = snapshot_table(spark, data_dir)
         _WALKS[key] = walk_pages(
-            spark, snapshot_keys(snap), page_edges(link_table(spark, data_dir)), pages_limit
+            spark, snapshot_keys(snap), page_edges(link_table(spark, data_dir)), pages_limit, work_dir=work_dir
         )
     return _WALKS[key]
 
@@ -253,8 +255,11 @@ def lookup_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def walk_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_walk(spark, data_dir, 10)
+def walk_pages_job(
+    spark: SparkSession, data_dir: str, pages_limit: int = 10, work_dir: str | None = None
+) -> DataFrame:
+    """Every site's page walk; with a ``work_dir`` of an earlier run, it goes on there."""
+    return page_walk(spark, data_dir, pages_limit, work_dir)
 
 
 def pace_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,13 +314,15 @@ def visited_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _CRAWLS: dict[tuple, CrawlResult] = {}
 
 
-def crawl_tables(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> CrawlResult:
+def crawl_tables(
+    spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT, work_dir: str | None = None
+) -> CrawlResult:
     """Run (or reuse, within a session) the crawl of a data folder."""
     settings.validate()
-    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), settings)
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), settings, work_dir)
     if key not in _CRAWLS:
         seeds = require_seeds(_seeds(spark, data_dir))  # before anything is written
-        _CRAWLS[key] = crawl_one(spark, snapshot_table(spark, data_dir), seeds, settings)
+        _CRAWLS[key] = crawl_one(spark, snapshot_table(spark, data_dir), seeds, settings, work_dir)
     return _CRAWLS[key]
 
 
@@ -323,8 +330,11 @@ def _drop_run(df: DataFrame) -> DataFrame:
     return df.drop("run")
 
 
-def crawl_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    return crawl_tables(spark, data_dir, settings).summary.select(*SUMMARY_COLS)
+def crawl_job(
+    spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT, work_dir: str | None = None
+) -> DataFrame:
+    """The crawl's summary; with a ``work_dir`` of an earlier run, its walks go on there."""
+    return crawl_tables(spark, data_dir, settings, work_dir).summary.select(*SUMMARY_COLS)
 
 
 def crawl_shipped_job(spark: SparkSession, data_dir: str) -> DataFrame:

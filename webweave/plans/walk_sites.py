@@ -94,6 +94,8 @@ def walk_sites_runs(
     run_limits = F.broadcast(
         spark.createDataFrame(limit_rows, "run long, depth_limit int, quota int")
     )  # one row per run
+    if work_dir:
+        storage.claim_folder(spark, work, seeds, site_edges, run_limits)
     max_depth = max((d for _, d, _ in limit_rows), default=0)
     max_quota = max((k for _, _, k in limit_rows), default=0)
 
