@@ -119,6 +119,27 @@ def test_a_bad_host_loses_its_doubtful_documents(spark):
     assert {1000 + i for i in range(2000)} == kept
 
 
+def test_small_hosts_keep_their_clean_documents(spark):
+    """Made-up long tail: 1,000 hosts of one document, a tenth of them failing, and
+    20 hosts of three with two failing, as chance gives among so many."""
+    plain = " ".join(f"word{i}" for i in range(30))
+    data = [(i, "short" if i % 10 == 0 else plain, "en", f"single{i}", 1, 1, 1) for i in range(1000)]
+    data += [(2000 + i, plain if i % 3 == 0 else "short", "en", f"triple{i // 3}", 1, 1, 1) for i in range(60)]
+    kept = {r.doc_id for r in host_rules.judge_documents(texts.table(spark, data)).where("kept").collect()}
+    assert kept == {row[0] for row in data if row[1] == plain}
+
+
+def test_prior_follows_real_differences_between_hosts():
+    chance = np.random.default_rng(3)
+    sizes = chance.integers(1, 6, 20_000)
+    for weight in (4, 20):
+        failed = chance.binomial(sizes, chance.beta(0.2 * weight, 0.8 * weight, len(sizes)))
+        found = host_rules._prior_weight(
+            len(sizes), sizes.sum(), (sizes**2).sum(), (sizes > 1).sum(), failed.sum(), (failed**2 / sizes).sum()
+        )
+        assert weight / 1.5 < found < weight * 1.5
+
+
 def expected_ids(text):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     return tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -83,25 +83,48 @@ def text_counts(df: DataFrame, keep: list[str], text_col: str = "text") -> DataF
     return map_texts(df, keep, text_col, count, f"{fields}, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
+def _prior_weight(hosts: int, documents: float, squares: float, repeated: int, failed: int, between: float) -> float:
+    """How many documents the beta prior counts as, from 1 to 1,000.
+
+    ``squares`` sums the squared sizes of the hosts, ``between`` each host's
+    squared failures over its size; ``repeated`` hosts have two documents or more.
+    The correlation of failures within a host is what the rates, weighted by
+    size, vary beyond sampling.  One standard error is taken off, so that a few
+    small hosts cannot pass for a difference between all.
+    """
+    total = failed - failed**2 / max(documents, 1)
+    room = documents - squares / max(documents, 1) - (hosts - 1)
+    if total <= 0 or room <= 0:
+        return 1000.0
+    varied = (between - failed**2 / documents) / total * (documents - 1)
+    correlation = (varied - (hosts - 1) - (2 * repeated) ** 0.5) / room
+    return min(max(1 / correlation - 1, 1.0), 1000.0) if correlation > 0 else 1000.0
+
+
 def host_verdicts(failures: DataFrame, host_col: str, rules: list[str]) -> DataFrame:
     """Shrunk failure rate of each rule per host, one column ``<rule>_rate`` each.
 
     A host with ``f`` failures among ``n`` documents gets ``(f + a) / (n + a + b)``.
-    ``a`` and ``b`` come from the mean and variance of the hosts' own rates; when
-    these do not vary, the prior counts as 1,000 documents.  Documents without a
-    host form one host.
+    ``a`` and ``b`` come from the mean of the hosts' rates and from how much more
+    these vary than chance explains for hosts of their sizes; when they do not,
+    the prior counts as 1,000 documents.  Documents without a host form one host.
     """
     hosts = failures.groupBy(host_col).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(r).cast("long")).alias(f"_{r}") for r in rules]
     )
+    size = F.col("_n").cast("double")
     shape = hosts.agg(
-        *[(F.sum(f"_{r}") / F.sum("_n")).alias(f"{r}_mean") for r in rules],
-        *[F.var_pop(F.col(f"_{r}") / F.col("_n")).alias(f"{r}_var") for r in rules],
+        F.count(F.lit(1)).alias("hosts"), F.sum(size).alias("documents"), F.sum(size * size).alias("squares"),
+        F.count_if(size > 1).alias("repeated"),
+        *[F.sum(f"_{r}").alias(f"{r}_failed") for r in rules],
+        *[F.sum(F.col(f"_{r}") * F.col(f"_{r}") / size).alias(f"{r}_between") for r in rules],
     ).first()
     for r in rules:
-        mean = min(max(shape[f"{r}_mean"] or 0.0, 1e-6), 1 - 1e-6)
-        variance = shape[f"{r}_var"] or 0.0
-        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1000.0) if variance > 0 else 1000.0
+        failed = shape[f"{r}_failed"] or 0
+        mean = min(max(failed / (shape["documents"] or 1), 1e-6), 1 - 1e-6)
+        weight = _prior_weight(
+            shape["hosts"], shape["documents"] or 0, shape["squares"] or 0, shape["repeated"], failed, shape[f"{r}_between"] or 0
+        )
         hosts = hosts.withColumn(
             f"{r}_rate", (F.col(f"_{r}") + F.lit(mean * weight)) / (F.col("_n") + F.lit(weight))
         )
