@@ -2,7 +2,7 @@
 
 Two words are similar when they share many subsequences of three letters, where
 gaps count less the wider they are.  So "idiot" stays close to "id-iot" and to
-"i.d.i.o.t".  The words most typical of labelled toxic texts serve as Nyström
+"i.d.i.o.t".  Runs of short words are also read as one, for "i d i o t".  The words most typical of labelled toxic texts serve as Nyström
 landmarks: a sentence is described by how close its words come to each, and a
 linear support vector machine is trained on labelled sentences.
 """
@@ -25,6 +25,8 @@ PIECE = 24  # longer words are read in overlapping pieces
 DECAY = 0.7
 GAPS = [(i, j) for i in range(1, 5) for j in range(1, 5) if i + j <= 5]
 LEAST_SIMILAR = 0.6
+SPELLED_WORDS = 3  # so many neighbouring words of one or two characters may spell a word
+PART_GROUP = 1 << 14
 
 
 def _letters() -> np.ndarray:
@@ -76,6 +78,36 @@ def _codes(words: list[bytes]) -> np.ndarray:
     return _LETTERS[table]
 
 
+def _spelled_out(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words that neighbouring words of one or two characters spell together: the
+    first word of each run of such words, and the bytes of every part of the run
+    that has at least ``SPELLED_WORDS`` words and fits a piece.  Long runs have
+    many parts, which come in bounded groups."""
+    characters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))
+    short = np.flatnonzero(characters[block.word_end] - characters[block.word_start] <= 2)
+    if len(short) < SPELLED_WORDS:
+        return
+    text = block.text_of_word()[short]
+    begins = np.append(True, (short[1:] != short[:-1] + 1) | (text[1:] != text[:-1]))
+    run = np.cumsum(begins) - 1
+    long_enough = np.bincount(run)[run] >= SPELLED_WORDS
+    first, short, run = short[begins], short[long_enough], run[long_enough]
+    size = block.word_end[short] - block.word_start[short]
+    offset = np.append(0, np.cumsum(size))
+    joined = np.repeat(block.word_start[short] - offset[:-1], size) + np.arange(offset[-1])
+    letters = np.append(_LETTERS[block.data[joined]], 0)
+    for words in range(SPELLED_WORDS, min(PIECE, len(short)) + 1):
+        start = np.flatnonzero(run[words - 1 :] == run[: len(run) - words + 1])
+        start = start[offset[start + words] - offset[start] <= PIECE]
+        for group in np.split(start, range(PART_GROUP, len(start), PART_GROUP)):
+            at = offset[group][:, None] + np.arange(PIECE)
+            codes = letters[np.minimum(at, len(letters) - 1)]
+            codes[at >= offset[group + words][:, None]] = 0
+            useful = np.count_nonzero(codes, axis=1) >= 3
+            if useful.any():
+                yield first[run[group[useful]]], codes[useful]
+
+
 @dataclass
 class ToxicWords:
     """Landmark words and the trained weights of their similarities."""
@@ -99,6 +131,33 @@ class ToxicWords:
             close[word[first]] = np.add.reduceat(self.landmarks[subsequence] * weight[:, None], first)
         return close
 
+    def near(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of words that come close to a landmark, and how close to each."""
+        # Bound from above first; few words pass.
+        bound, norm = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
+        for found, valid, weight in _subsequences(codes):
+            bound += weight * (self.highest[found] * valid).sum(axis=1)
+            norm += weight**2 * valid.sum(axis=1)
+        near = np.flatnonzero((bound >= LEAST_SIMILAR * np.sqrt(norm)) & (norm > 0))
+        parts = [self.closeness(codes[near[i : i + 1024]]) for i in range(0, len(near), 1024)]
+        close = np.concatenate(parts) if parts else np.zeros((0, self.landmarks.shape[1]), np.float32)
+        close[close < LEAST_SIMILAR] = 0
+        useful = close.any(axis=1)
+        return near[useful], close[useful]
+
+    def spelled_similarities(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """First words of runs that spell a word close to a landmark, and how
+        close the closest part of each run comes to each."""
+        places, close = np.zeros(0, np.int64), np.zeros((0, self.landmarks.shape[1]), np.float32)
+        for run, codes in _spelled_out(block):
+            near, found = self.near(codes)
+            if len(near):
+                both, place = np.unique(np.append(places, run[near]), return_inverse=True)
+                closest = np.zeros((len(both), close.shape[1]), np.float32)
+                np.maximum.at(closest, place, np.concatenate([close, found]))
+                places, close = both, closest
+        return places, close
+
     def similarities(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Words of the block that come close to a landmark, and how close to each."""
         _, first = np.unique(block.hashes, return_index=True)
@@ -110,17 +169,7 @@ class ToxicWords:
         at = start[:, None] + np.arange(PIECE)
         codes = _LETTERS[block.data[np.minimum(at, len(block.data) - 1)]]
         codes[at >= block.word_end[first][word][:, None]] = 0
-        # Bound from above first; few words pass.
-        bound, norm = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
-        for found, valid, weight in _subsequences(codes):
-            bound += weight * (self.highest[found] * valid).sum(axis=1)
-            norm += weight**2 * valid.sum(axis=1)
-        near = np.flatnonzero((bound >= LEAST_SIMILAR * np.sqrt(norm)) & (norm > 0))
-        parts = [self.closeness(codes[near[i : i + 1024]]) for i in range(0, len(near), 1024)]
-        close = np.concatenate(parts) if parts else np.zeros((0, self.landmarks.shape[1]), np.float32)
-        close[close < LEAST_SIMILAR] = 0
-        useful = close.any(axis=1)
-        near, close = near[useful], close[useful]
+        near, close = self.near(codes)
         # Back to all occurrences of these words.
         order = np.argsort(block.hashes[first[word[near]]], kind="stable")
         keys, close = block.hashes[first[word[near]]][order], close[order]
@@ -129,9 +178,9 @@ class ToxicWords:
 
     def describe(self, block: Block) -> np.ndarray:
         """How close each text's words come to every landmark, summed up to 3."""
-        places, close = self.similarities(block)
         described = np.zeros((block.texts, self.landmarks.shape[1]), dtype=np.float32)
-        np.add.at(described, block.text_of_word()[places], np.maximum(close - LEAST_SIMILAR, 0) / (1 - LEAST_SIMILAR))
+        for places, close in (self.similarities(block), self.spelled_similarities(block)):
+            np.add.at(described, block.text_of_word()[places], np.maximum(close - LEAST_SIMILAR, 0) / (1 - LEAST_SIMILAR))
         return np.minimum(described, 3)
 
     def score(self, described: np.ndarray) -> np.ndarray:
