@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies: texts
     that share 80% of their five-word shingles."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id")
+    first = similar_groups(docs, count_links=False).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -43,11 +43,31 @@ def test_similar_groups_equal_all_pairs(documents, words, percent):
             if group[a] != group[b]:
                 group[a] = group[b] = min(group[a], group[b])
                 changed = True
-    result = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(documents, words, percent).collect()}
-    assert result == {i: (len(s), group[i]) for i, s in sets.items()}
+    ends = Counter(end for link in links for end in link)
+    result = {
+        r.doc_id: (r.n_shingles, r.component_id, r.n_links)
+        for r in shingle_join.similar_groups(documents, words, percent).collect()
+    }
+    assert result == {i: (len(s), group[i], ends[i]) for i, s in sets.items()}
     assert len(set(group.values())) < len(group)
 
 
+def test_links_within_a_large_group_are_counted(spark, monkeypatch):
+    """Made-up near copies, each with its own changes, so that not all are similar to each other."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 16)
+    data = []
+    for i in range(90):
+        w = [f"w{k}" for k in range(100)]
+        for k in range(i % 5):
+            w[(7 * i + 23 * k) % 100] = f"changed{i // 2}"
+        data.append((i, " ".join(w), "en", "a", 1, 1, 1))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(97)} for _, t, *_ in data]
+    expected = [sum(100 * len(a & b) >= 85 * len(a | b) for b in sets) - 1 for a in sets]
+    result = {r.doc_id: r.n_links for r in shingle_join.similar_groups(texts.table(spark, data), 4, 85).collect()}
+    assert result == dict(enumerate(expected))
+    assert len(set(expected)) > 3
+
+
 def test_class_counts_never_overstate_a_difference():
     chance = np.random.default_rng(2)
     for size in (3, 255, 256, 300, 1000, 5000):

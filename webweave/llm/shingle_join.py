@@ -14,7 +14,10 @@ token is a shingle's hash:
 Equal sets count once.  Where many sets share an entry, all are first compared
 with the one that has the fewest rare shingles, the likely original of a group
 of copies.  Only sets that are then still in different groups are compared with
-each other, so a large group costs about one comparison for each member.
+each other, so finding a large group costs about one comparison for each member.
+
+All links lie within groups.  To count them, the sets of a group are dealt into
+blocks, and each pair of blocks is compared as one product of matrices.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ SMALL_ENTRY = 32
 COUNTED_SET = 256
 REMEMBERED_SETS = 1_000_000
 EXTENDED = 1 << 30
+BLOCK_SETS = 256
+BLOCK_TOKENS = 4096
 SKETCH = [f"bits{i}" for i in range(4)]
 
 
@@ -257,16 +262,72 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def _common_tokens(sets: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each two of the sets share."""
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    column = np.cumsum(np.append(True, tokens[1:] != tokens[:-1])) - 1
+    shared = np.bincount(column)[column] > 1
+    column, owner = column[shared], owner[shared]
+    column = np.cumsum(np.append(False, column[1:] != column[:-1])) if len(column) else column
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = int(column[-1]) + 1 if len(column) else 0
+    for low in range(0, width, BLOCK_TOKENS):
+        part = slice(*np.searchsorted(column, [low, low + BLOCK_TOKENS]))
+        held = np.zeros((len(sets), min(BLOCK_TOKENS, width - low)), dtype=np.float32)
+        held[owner[part], column[part] - low] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def _links_to_other_sets(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``key, links``: for each set in a group of three or more, the documents
+    whose sets are similar to it but not equal.
+
+    In a group of two sets, both are linked."""
+
+    def count(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["tokens"]]
+        size, block = np.array([len(s) for s in sets]), rows["block"].to_numpy()
+        common = _common_tokens(sets)
+        alike = 100 * common >= percent * (size[:, None] + size - common)
+        if group[1] == group[2]:
+            np.fill_diagonal(alike, False)
+        else:
+            alike &= block[:, None] != block
+        return pa.table({"key": rows["key"], "links": pa.array(alike @ rows["copies"].to_numpy(), pa.int64())})
+
+    blocks_of_group = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
+    dealt = members.where("sets > 2").select(
+        "key", "component", "copies", blocks_of_group.alias("blocks"),
+        F.pmod(F.xxhash64("key"), blocks_of_group).cast("int").alias("block"),
+    )
+    paired = dealt.join(full, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.select(
+        "key", "copies", "tokens", "block", "component",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+    )
+    counted = paired.groupBy("component", "low", "high").applyInArrow(count, "key long, links long")
+    return counted.groupBy("key").agg(F.sum("links").alias("links"))
+
+
 def similar_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document with an id.
+    """``doc_id, n_shingles, component_id, n_links`` for every document with an id.
 
     A document's set holds its distinct runs of ``words`` words, A to Z in lower
     case; a shorter text is one run.  Documents link when the shared part is at
     least ``percent`` percent of the union.  ``component_id`` is the smallest id
-    reachable over links.  Null and wordless texts have no shingles and no
-    links.  Other columns are not read.
+    reachable over links.  ``n_links`` is the number of other documents that the
+    document links to; without ``count_links`` the column is left out.  Null and
+    wordless texts have no shingles and no links.  Other columns are not read.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "similar-groups")
@@ -278,7 +339,7 @@ def similar_groups(
     profiles = stored.where("part is null").drop("part", "counters")
     sets = write_table(
         profiles.where("n > 0").groupBy("key").agg(
-            F.min("doc_id").alias("first_id"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in (*SKETCH, "classes")]
+            F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in (*SKETCH, "classes")]
         ),
         f"{folder}/sets",
     )
@@ -356,15 +417,25 @@ def similar_groups(
     if not more.isEmpty():
         groups = connected_components(spark, links.union(more))
 
-    members = sets.select("key", "first_id").join(groups, F.col("key") == F.col("node"), "left")
-    members = members.select("key", "first_id", F.coalesce("component", "key").alias("component"))
-    lowest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = members.join(lowest, "component").select("key", "component_id")
-    empty = profiles.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
-    named = profiles.where("n > 0").join(members, "key").select("doc_id", "n", "component_id")
-    return named.union(empty).withColumnRenamed("n", "n_shingles")
+    members = sets.select("key", "first_id", "copies").join(groups, F.col("key") == F.col("node"), "left")
+    members = members.select("key", "first_id", "copies", F.coalesce("component", "key").alias("component"))
+    whole = members.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("sets"), F.sum("copies").alias("documents")
+    )
+    members = members.join(whole, "component")
+    columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
+    if count_links:
+        members = write_table(members, f"{folder}/members")
+        members = members.join(_links_to_other_sets(members, full, percent), "key", "left").withColumn(
+            "n_links", F.when(F.col("sets") > 2, F.col("copies") + F.col("links")).otherwise(F.col("documents")) - 1
+        )
+        columns.append("n_links")
+    empty = profiles.where("n = 0").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0).cast("long")})
+    named = profiles.where("n > 0").join(members, "key")
+    return named.select(*columns).union(empty.select(*columns))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of the folder's documents that share 85% of their four-word shingles."""
+    """Groups of the folder's documents that share 85% of their four-word shingles,
+    and each document's number of links."""
     return similar_groups(spark.read.parquet(table_path(data_dir, "documents")), words=4, percent=85)
