@@ -214,6 +214,17 @@ def test_packing_places_every_piece_once(documents):
     assert pieces.sequence_id.nunique() <= len(room)
 
 
+def test_shards_leave_one_part_filled_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 100)
+    text = "one two three four five six seven eight nine ten"
+    data = [(i, text, "en", "a", 1, 1, 1) for i in range(1000)]
+    size = len(expected_ids(text)) + 1
+    pieces = packing.pack_documents(texts.table(spark, data), capacity=3 * size).toPandas()
+    assert sorted(pieces.doc_id) == list(range(1000))
+    assert pieces.groupby("sequence_id").length.sum().max() == 3 * size
+    assert pieces.sequence_id.nunique() == 334
+
+
 def test_operators_take_an_empty_table(spark):
     empty = texts.table(spark, [])
     assert shingle_join.similar_groups(empty).count() == 0

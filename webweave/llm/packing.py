@@ -79,6 +79,8 @@ def _pack_shard(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     place = np.argsort(lengths, kind="stable")
     pieces["sequence_id"] = pieces["shard"].astype(np.int64) * (1 << 32) + number[place]
     pieces["offset"] = offset[place]
+    filled = np.bincount(number, lengths)
+    pieces["emptiest"] = number[place] == np.argmin(filled)
     return pieces.drop(columns="shard")
 
 
@@ -118,18 +120,28 @@ def pack_documents(
     """One row per piece with its sequence and its offset there.
 
     Pieces are dealt by hash into shards of about ``SHARD_PIECES``, packed side
-    by side; only lengths and ids of pieces travel, never their tokens.  An
-    empty table gives no rows.  Other columns than id and text are not read.
+    by side; only lengths and ids of pieces travel, never their tokens.  The
+    emptiest sequence of each shard is then packed again with those of the other
+    shards.  An empty table gives no rows.  Other columns than id and text are not read.
     """
     spark = documents.sparkSession
     pieces = write_table(
         token_pieces(documents, tokenizer or tokenizer_path(), capacity, end_id), new_work_dir(spark, "pieces")
     )
+
+    def packed(pieces: DataFrame, first: int, shards: int) -> DataFrame:
+        dealt = pieces.withColumn("shard", (F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)) + first).cast("int"))
+        return dealt.groupBy("shard").applyInPandas(
+            lambda rows: _pack_shard(rows, capacity), f"{PIECES}, sequence_id long, offset long, emptiest boolean"
+        )
+
     shards = max(1, pieces.count() // SHARD_PIECES)
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInPandas(
-        lambda rows: _pack_shard(rows, capacity), f"{PIECES}, sequence_id long, offset long"
-    )
+    if shards == 1:
+        return packed(pieces, 0, 1).drop("emptiest")
+    once = write_table(packed(pieces, 0, shards), new_work_dir(spark, "packed"))
+    left = once.where("emptiest").select(*pieces.columns)
+    again = packed(left, shards, max(1, left.count() // SHARD_PIECES))
+    return once.where("not emptiest").union(again).drop("emptiest")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
