@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -167,6 +168,10 @@ def expected_ids(text):
 
 def test_text_encoder_equals_the_library():
     odd = ["don't's 'so' 90's", "a  b\n c", " x ", "a\n\n\nB", "a\x1c\x1cB\xa0\xa0c", "<|endoftext|>x", "αβ aα ½ e² ☃", "x.'s"]
+    odd += ["End.\n\nIt's late.", "\t\tDon't", "\r\n\r\nL'été's"]
+    chance = random.Random(4)
+    parts = ["It's", "'s", "'", "don't", "we'll", "'re", "é", "über", "a", " ", "  ", "\n", "\t", "\xa0", ".", "12", "☃", "<|", "'S"]
+    odd += ["".join(chance.choices(parts, k=chance.randrange(1, 9))) for _ in range(5000)]
     for text in odd + [t for _, t, *_ in DATA if t]:
         assert np.frombuffer(encoder(tokenizer_path()).encode(text), "<u4").tolist() == expected_ids(text)
 

@@ -4,11 +4,12 @@ The model file is a protobuf message.  Its pieces, scores and settings are read
 here and rebuilt as a tokenizer: normaliser, the mark that stands for a space,
 unigram scores or merges, and bytes for characters without a piece.  Texts are
 encoded in batches on several threads.  The sentencepiece library encodes every
-new word too; where the two differ, its ids are taken and the word is counted.
+new word too; texts with a word on which the two differ are marked.
 """
 
 from __future__ import annotations
 
+import hashlib
 import struct
 from array import array
 from collections.abc import Iterator
@@ -116,8 +117,8 @@ class PieceCoder:
         self._judge = sentencepiece.SentencePieceProcessor(model_proto=data)
         self._normal = normalizers.Precompiled(self.model.character_map) if self.model.character_map else None
         self._known: dict[str, bytes] = {}
-        self.differing_words = 0
         self._lossy: set[str] = set()
+        self._differing: set[str] = set()
         # Pieces with a space inside span words; then texts are encoded whole.
         self._by_word = not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text, _, _ in self.model.pieces)
         self._bytes = [
@@ -136,8 +137,8 @@ class PieceCoder:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         for word, ours, theirs in zip(words, found, expected):
             if ours.ids != theirs:
-                self.differing_words += 1
-            self._known[word] = array("I", theirs).tobytes()
+                self._differing.add(word)
+            self._known[word] = array("I", ours.ids).tobytes()
             if self.decode(self._known[word]) != word[1:]:
                 self._lossy.add(word)
 
@@ -159,10 +160,26 @@ class PieceCoder:
             new = {w for words in cut if words for w in words}
         self._learn(list(new))
         return [
-            array("I", self._judge.encode(text)).tobytes() if words is None else b"".join(map(self._known.__getitem__, words))
+            self._whole(text) if words is None else b"".join(map(self._known.__getitem__, words))
             for text, words in zip(normal, cut)
         ]
 
+    def _whole(self, text: str) -> bytes:
+        marked = (" " if self.model.leading_space and text else "") + text
+        ids = self._tokenizer.encode(marked.replace(" ", SPACE_MARK), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def agrees(self, text: str, ids: bytes) -> bool:
+        """Whether the sentencepiece library gives the text the same ids.
+
+        Every word is compared when it is first met, so only texts encoded whole
+        are encoded again."""
+        text = self.normalise(text)
+        words = self._words(text)
+        if words is None:
+            return array("I", self._judge.encode(text)).tobytes() == ids
+        return not self._differing or self._differing.isdisjoint(words)
+
     def decodes(self, text: str, ids: bytes) -> bool:
         """Whether the ids give the normalised text back.
 
@@ -179,35 +196,50 @@ class PieceCoder:
         return text[1:] if self.model.leading_space and text.startswith(" ") else text
 
 
+_coders: dict[bytes, PieceCoder] = {}
+
+
+def coder(data: bytes) -> PieceCoder:
+    """This worker's coder for a model, with the words it has met in earlier tasks."""
+    key = hashlib.sha256(data).digest()
+    if key not in _coders:
+        _coders[key] = PieceCoder(data)
+    return _coders[key]
+
+
 def encode_pieces(
     documents: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", batch: int = 200
 ) -> DataFrame:
-    """``doc_id, n_tokens, ids, decoded`` for every row.
+    """``doc_id, n_tokens, ids, decoded, parity`` for every row.
 
     ``model`` is a file that the driver can read; Spark hands it to the tasks.
-    ``decoded`` tells whether the ids decode to the normalised text.  Null and
-    empty texts have no ids.
+    ``decoded`` tells whether the ids decode to the normalised text, ``parity``
+    whether the sentencepiece library gives the same ids.  Null and empty texts
+    have no ids.  Rows are encoded one by one: repeated ones all stay, and an
+    empty table gives an empty result.
     """
     with open(model, "rb") as file:
         data = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(data.value)
+        pieces = coder(data.value)
         for rows in batches:
             for at in range(0, rows.num_rows, batch):
                 part = rows.slice(at, batch)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = coder.encode_batch(texts)
-                same = [coder.decodes(t, i) for i, t in zip(ids, texts)]
-                columns = [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(same)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids", "decoded"])
+                ids = pieces.encode_batch(texts)
+                same = [pieces.decodes(t, i) for i, t in zip(ids, texts)]
+                agree = [pieces.agrees(t, i) for i, t in zip(ids, texts)]
+                columns = [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+                columns += [pa.array(same, pa.bool_()), pa.array(agree, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids", "decoded", "parity"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded boolean")
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded boolean, parity boolean")
 
 
 def piece_digests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Encode and decode all documents of the folder; give sizes and checksums."""
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     pieces = encode_pieces(documents, model or tokenizer_path("piece_bpe_32k.model"))
-    return pieces.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "decoded")
+    return pieces.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "decoded", "parity")

@@ -20,10 +20,11 @@ REMEMBERED_PARTS = 600_000
 
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _SPACE = r"\t-\r \x85\xa0"
-# A word with the space before it and a contraction after it.  Of several white
+_ENDINGS = "(?:'(?:[stmd]|re|ve|ll))*"
+# A word with the space before it and the contractions after it.  Of several white
 # space characters before a word, the last one always stands alone.
 _WORDS = re.compile(
-    f"((?<=[{_SPACE}])[\\t-\\r\x85\xa0][{_LETTERS}]+| ?[{_LETTERS}]+(?:'(?:[stmd]|re|ve|ll))*)"
+    f"((?<=[{_SPACE}])[\\t-\\r\x85\xa0][{_LETTERS}]+{_ENDINGS}| ?[{_LETTERS}]+{_ENDINGS})"
 )
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 # Contractions that do not follow a letter, which depend on more of the text.
