@@ -1,5 +1,6 @@
 """Each operator on documents against a brute-force model or an exact round trip."""
 
+import functools
 import hashlib
 import os
 import random
@@ -161,9 +162,13 @@ def test_prior_follows_real_differences_between_hosts():
         assert weight / 1.5 < found < weight * 1.5
 
 
+@functools.cache
+def library_tokenizer():
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def expected_ids(text):
-    tokenizer = Tokenizer.from_file(tokenizer_path())
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return library_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_text_encoder_equals_the_library():
