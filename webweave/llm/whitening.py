@@ -23,6 +23,7 @@ SCHEMA = (
     "vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
 )
 STEPS = 256.0
+BLOCK_ENTRIES = 1 << 17
 ROUNDING = float(np.finfo(float).eps)
 
 
@@ -41,18 +42,41 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _summed(vectors: DataFrame, function: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of ``function`` over all blocks of the stored vectors.
+def _packed(vectors: DataFrame, size: int) -> DataFrame:
+    """``width, block``: the vectors in blocks of a few thousand, each in the
+    narrowest whole numbers that hold it, since every pass reads them again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ENTRIES // size + 1):
+                x = _matrix(batch.column(0).slice(at, BLOCK_ENTRIES // size + 1))
+                kind = np.result_type(np.int16, np.min_scalar_type(min(-1, x.min(), -x.max() - 1)))
+                block = x.astype(kind)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.itemsize], pa.int32()), pa.array([block.tobytes()])], names=["width", "block"]
+                )
+
+    return vectors.mapInArrow(run, "width int, block binary")
+
+
+def _summed(
+    blocks: DataFrame, size: int, function: Callable[[np.ndarray], np.ndarray], kind: str = "double"
+) -> np.ndarray:
+    """The sum of ``function`` over all blocks of vectors.
 
     A task adds up its own blocks first, so what is shuffled and collected
     depends on the size of one vector, not on their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(function(_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+        total = sum(
+            function(np.frombuffer(block, f"<i{width}").reshape(-1, size).astype(np.int64))
+            for batch in batches
+            for width, block in zip(*(column.to_pylist() for column in batch.columns))
+        )
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "value"])
 
-    cells = vectors.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
+    cells = blocks.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
     return np.array([row.value for row in sorted(cells.collect())])
 
 
@@ -134,13 +158,14 @@ def whiten(
     steps = embeddings.where(usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("vec_id"), whole_steps(F.col(vector_col)).alias("x")
     )
-    fitted = write_table(steps.select("x").distinct(), new_work_dir(spark, "whitening"))
-    n, size, longest = fitted.agg(F.count(F.lit(1)), F.min(F.size("x")), F.max(F.size("x"))).first()
+    size, longest = steps.agg(F.min(F.size("x")), F.max(F.size("x"))).first()
+    if size is None:
+        return spark.createDataFrame([], SCHEMA)
     if size != longest:
         raise ValueError(f"vectors have from {size} to {longest} entries")
-    if not n:
-        return spark.createDataFrame([], SCHEMA)
-    sums = _summed(fitted, lambda x: x.sum(axis=0), "long")
+    fitted = write_table(_packed(steps.select("x").distinct(), size), new_work_dir(spark, "whitening"))
+    n, *sums = _summed(fitted, size, lambda x: np.append(len(x), x.sum(axis=0)), "long")
+    sums = np.array(sums)
     mean = sums / n
 
     def multiply(directions: np.ndarray) -> np.ndarray:
@@ -148,7 +173,7 @@ def whiten(
             centred = x - mean
             return (centred.T @ (centred @ directions)).ravel()
 
-        return _summed(fitted, product).reshape(size, -1) / n
+        return _summed(fitted, size, product).reshape(size, -1) / n
 
     values, vectors = leading_directions(multiply, size, min(components, size))
     strong = values > size * ROUNDING * values[0]
@@ -162,7 +187,7 @@ def whiten(
         found = centred @ scaled
         return np.concatenate([[np.square(centred).sum()], found.sum(axis=0), (found.T @ found).ravel()])
 
-    totals = _summed(fitted, spread) / n
+    totals = _summed(fitted, size, spread) / n
     centre, products = totals[1 : kept + 1], totals[kept + 1 :].reshape(kept, kept)
     identity_error = float(np.abs(products - np.outer(centre, centre) - np.eye(kept)).max())
     explained = values / totals[0]
@@ -188,13 +213,13 @@ def whiten(
         project, "vec_id long, component int, squares long, shared long, whitened double, explained double"
     )
     whole = "decimal(38,0)"
-    count = F.lit(n).cast(whole)
+    count = F.lit(int(n)).cast(whole)
     of_sums = F.lit(str(sum(int(s) ** 2 for s in sums))).cast(whole)
     deviation = count * count * F.col("squares").cast(whole) - 2 * count * F.col("shared").cast(whole) + of_sums
     return found.select(
         "vec_id",
         "component",
-        F.lit(n).cast("long").alias("n"),
+        F.lit(int(n)).cast("long").alias("n"),
         deviation.cast(whole).alias("deviation"),
         "whitened",
         "explained",
