@@ -35,6 +35,9 @@ QUERIES = {
     "host_link_profile": jobs.host_link_profile_job,
     "unfetched_link_targets": jobs.unfetched_link_targets_job,
     "lookup_pages": jobs.lookup_pages_job,
+    "link_check": jobs.link_check_job,
+    "link_history": jobs.link_history_job,
+    "search_index": jobs.search_index_job,
     "walk_pages": jobs.walk_pages_job,
     "pace_requests": jobs.pace_requests_job,
     "unreachable_pages": jobs.unreachable_pages_job,

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from webweave.operators import link_stats
 from webweave.operators.frontier import lookup_pages, pace_requests
+from webweave.operators.history import link_history
 from webweave.operators.links import (
     classify_links,
     extract_links,
@@ -39,6 +40,9 @@ from webweave.operators.site_stats import (
     visited_pages,
 )
 from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, require_seeds, run_crawls
+from webweave.plans.link_check import link_check
+from webweave.plans.pagerank import site_pagerank
+from webweave.plans.search_index import write_search_index
 from webweave.plans.walk_pages import walk_pages
 from webweave.plans.walk_sites import linked_sites, reachable_sites, walk_sites
 from webweave.session import new_work_dir, write_table
@@ -221,6 +225,31 @@ def unfetched_link_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_stats.unfetched_link_targets(link_table(spark, data_dir), snapshot_table(spark, data_dir))
 
 
+def link_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked page with the outcome of a request for it, redirects followed."""
+    return link_check(spark, link_table(spark, data_dir), snapshot_table(spark, data_dir))
+
+
+def link_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each link of a page was first and last seen over its fetches."""
+    return link_history(_fetches(spark, data_dir))
+
+
+def site_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PageRank of every stored or linked site over the site graph."""
+    stored = snapshot_table(spark, data_dir).select("host").distinct()
+    pairs = link_stats.site_links(link_table(spark, data_dir)).select("host", "dst_host")
+    scores = site_pagerank(spark, pairs, stored)
+    known = stored.withColumn("stored", F.lit(True))
+    return scores.join(known, "host", "left").select("host", F.coalesce("stored", F.lit(False)).alias("stored"), "pagerank")
+
+
+def search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-text index of the stored pages, written by term."""
+    index = write_search_index(spark, snapshot_table(spark, data_dir), new_work_dir(spark, "search-index"))
+    return index.rows.drop("folder")
+
+
 # ------------------------------------------------------------------ walks
 
 _WALKS: dict[tuple, DataFrame] = {}

@@ -7,20 +7,22 @@ with the Spark implementation (regular expressions and offsets from split
 gaps), so agreement is a real check.
 """
 
-from webweave.sources.snapshot_sql import SEED_SITES, SNAPSHOT_CTE
+from webweave.sources.snapshot_sql import _CLEAN, KEYED_FETCHES, SEED_SITES, SNAPSHOT_CTE
 
 _HOST = "regexp_extract({u}, '^(?:https?://)?([^/]*)', 1)"
 _PATH = "'/' || regexp_replace({u}, '^(?:https?://)?[^/]*/*', '')"
 
+_TEXT = """lower(regexp_replace(replace(html, chr(10), ' '), '[^A-Za-z0-9.,/":#?+_= -]', '', 'g'))"""
+
 # Snapshot pages as the text the link scanner reads.
 TEXTS_CTE = f"""{SNAPSHOT_CTE},
 texts AS (
   SELECT page_id, host, path,
-         lower(regexp_replace(replace(html, chr(10), ' '), '[^A-Za-z0-9.,/":#?+_= -]', '', 'g')) AS text
+         {_TEXT} AS text
   FROM snapshot)"""
 
-# Snapshot pages cut into candidate tokens, one scan per marker.
-CANDIDATES_CTE = f"""{TEXTS_CTE},
+# Texts cut into candidate tokens, one scan per marker.
+_SCAN = """
 markers AS (SELECT * FROM (VALUES (0, 'href="'), (1, 'href = "'), (2, 'http://'), (3, 'https://')) t(marker, m)),
 scan AS (
   SELECT t.page_id, t.host, t.path, k.marker, k.m, t.text, 1 AS nxt, NULL::INTEGER AS pos, NULL::VARCHAR AS token
@@ -38,6 +40,8 @@ scan AS (
   WHERE length(tok) < length(substr(text, start))),
 candidates AS (SELECT page_id, host, path, marker, pos, token FROM scan WHERE token IS NOT NULL)"""
 
+CANDIDATES_CTE = f"{TEXTS_CTE},{_SCAN}"
+
 
 def _verdict(tok: str) -> str:
     host = _HOST.format(u=tok)
@@ -51,13 +55,14 @@ def _verdict(tok: str) -> str:
             ELSE 'ok' END"""
 
 
-VERDICTS_CTE = f"""{CANDIDATES_CTE},
-verdicts AS (SELECT *, {_verdict('token')} AS verdict FROM candidates)"""
+_VERDICTS = f"verdicts AS (SELECT *, {_verdict('token')} AS verdict FROM candidates)"
+VERDICTS_CTE = f"{CANDIDATES_CTE},\n{_VERDICTS}"
 
-LINKS_CTE = f"""{VERDICTS_CTE},
+_LINKS = f"""
 links AS (
   SELECT page_id, host, path, marker, pos, {_HOST.format(u='token')} AS dst_host, {_PATH.format(u='token')} AS dst_path
-  FROM verdicts WHERE verdict = 'ok'),
+  FROM verdicts WHERE verdict = 'ok')"""
+LINKS_CTE = f"""{VERDICTS_CTE},{_LINKS},
 edges AS (
   SELECT host, path, dst_path, arg_min(marker, marker * 4294967296 + pos) AS marker,
          arg_min(pos, marker * 4294967296 + pos) AS pos, count(*) AS copies
@@ -199,3 +204,63 @@ root_links AS (SELECT host, count(*) AS n FROM links WHERE path = '/' GROUP BY h
 SELECT s.host, s.seed_rank, CAST(coalesce(st.n, 0) AS BIGINT) AS stored_pages, r.host IS NOT NULL AS has_root,
        coalesce(r.ok, false) AS root_ok, CAST(coalesce(rl.n, 0) AS BIGINT) AS root_links
 FROM seeds s LEFT JOIN stored st USING (host) LEFT JOIN root r USING (host) LEFT JOIN root_links rl USING (host)"""
+
+# Every answered fetch's own links; copies of a page_id count once.
+LINK_HISTORY = f"""
+WITH RECURSIVE {KEYED_FETCHES},
+answered AS (
+  SELECT DISTINCT page_id, host, path, fetched_at, coalesce(html, '') AS html FROM keyed WHERE coalesce(fetch_ok, true)),
+texts AS (SELECT page_id, host, path, {_TEXT} AS text FROM answered),{_SCAN},
+{_VERDICTS},{_LINKS},
+pages AS (
+  SELECT host, path, count(*) AS n, arg_max(page_id, (fetched_at, page_id)) AS latest FROM answered GROUP BY host, path),
+carried AS (SELECT DISTINCT host, path, dst_host, dst_path, page_id FROM links)
+SELECT c.host, c.path, c.dst_host, c.dst_path, min(a.fetched_at) AS first_seen_at, max(a.fetched_at) AS last_seen_at,
+       count(*) AS fetches_with_link, any_value(p.n) AS page_fetch_count, bool_or(c.page_id = p.latest) AS in_latest
+FROM carried c JOIN answered a USING (page_id) JOIN pages p ON p.host = c.host AND p.path = c.path
+GROUP BY c.host, c.path, c.dst_host, c.dst_path"""
+
+# Redirects followed one at a time, with the pages passed so far as a list.
+LINK_CHECK = f"""
+WITH RECURSIVE {LINKS_CTE},
+heads AS (
+  SELECT host, path, fetch_ok, CAST(nullif(regexp_extract(html, '^HTTP/[^ \\n]* ([0-9]+)', 1), '') AS BIGINT) AS status,
+         string_split(regexp_extract(html, '(?s)^(.*?)(\\n\\r?\\n|$)', 1), chr(10)) AS lines
+  FROM snapshot),
+places AS (
+  SELECT host, path, fetch_ok, status, {_CLEAN.format(u="list_filter(list_transform(list_filter(lines, lambda l: lower(l) LIKE 'location:%'), lambda l: substr(l, 10)), lambda l: regexp_matches(l, '[^ \\s]'))[1]")} AS place
+  FROM heads),
+responses AS (
+  SELECT host, path, fetch_ok, coalesce(status, 0) AS status,
+         CASE WHEN fetch_ok AND status IN (301, 302, 303, 307, 308) THEN
+           CASE WHEN starts_with(place, '/') AND NOT starts_with(place, '//') THEN host || place ELSE place END END AS u
+  FROM places),
+targets AS (
+  SELECT dst_host AS host, dst_path AS path, count(DISTINCT (host, path)) AS linking_pages FROM links GROUP BY 1, 2),
+followed AS (
+  SELECT host, path, host AS h, path AS p, [host || path] AS passed FROM targets
+  UNION ALL
+  SELECT f.host, f.path, {_HOST.format(u='r.u')}, {_PATH.format(u='r.u')},
+         list_append(f.passed, {_HOST.format(u='r.u')} || {_PATH.format(u='r.u')})
+  FROM followed f JOIN responses r ON r.host = f.h AND r.path = f.p
+  WHERE r.u IS NOT NULL AND ({_HOST.format(u='r.u')}, {_PATH.format(u='r.u')}) <> (r.host, r.path)
+    AND len(list_distinct(f.passed)) = len(f.passed)),
+last AS (SELECT host, path, arg_max((h, p, passed), len(passed)) AS l FROM followed GROUP BY host, path),
+ends AS (SELECT host, path, l[1] AS h, l[2] AS p, len(l[3]) - 1 AS hops, len(list_distinct(l[3])) < len(l[3]) AS looped FROM last)
+SELECT t.host, t.path, t.linking_pages,
+       CASE WHEN e.looped THEN 'loop' WHEN r.host IS NULL THEN 'not_stored' WHEN NOT r.fetch_ok THEN 'failed'
+            WHEN r.status >= 400 THEN 'error' ELSE 'ok' END AS outcome,
+       CASE WHEN NOT e.looped THEN CAST(e.hops AS INTEGER) END AS hops,
+       CASE WHEN NOT e.looped THEN e.h END AS final_host, CASE WHEN NOT e.looped THEN e.p END AS final_path
+FROM targets t JOIN ends e USING (host, path) LEFT JOIN responses r ON r.host = e.h AND r.path = e.p"""
+
+# Markup becomes a space; terms are runs of letters and digits, lower-cased.
+SEARCH_INDEX = f"""
+WITH {SNAPSHOT_CTE},
+bodies AS (
+  SELECT host, path, regexp_replace(regexp_extract(html, '(?s)^(?:.*?\\n)??\\r?\\n(.*)$', 1),
+         '(?is)<!--.*?(-->|$)|<script.*?(</script>|$)|<style.*?(</style>|$)|<.*?(>|$)', ' ', 'g') AS text
+  FROM snapshot WHERE fetch_ok),
+terms AS (SELECT host, path, lower(unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'))) AS term FROM bodies),
+counted AS (SELECT term, host, path, count(*) AS occurrences FROM terms GROUP BY term, host, path)
+SELECT term, host, path, occurrences, count(*) OVER (PARTITION BY term) AS pages_with_term FROM counted"""

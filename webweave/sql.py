@@ -40,6 +40,9 @@ def oracles() -> dict[str, str]:
         "host_link_profile": link_sql.HOST_LINK_PROFILE,
         "unfetched_link_targets": link_sql.UNFETCHED_LINK_TARGETS,
         "lookup_pages": link_sql.LOOKUP_PAGES,
+        "link_check": link_sql.LINK_CHECK,
+        "link_history": link_sql.LINK_HISTORY,
+        "search_index": link_sql.SEARCH_INDEX,
         "walk_pages": walk_sql.WALK_PAGES,
         "pace_requests": walk_sql.PACE_REQUESTS,
         "unreachable_pages": walk_sql.UNREACHABLE_PAGES,
