@@ -97,3 +97,55 @@ def test_unfetched_targets_equal_batch(spark, data_root, arriving, scratch):
     want = named.join(stored, ["host", "path"], "left_anti")
     assert _rows(got, ["host", "path", "link_count"]) == _rows(want, ["host", "path", "link_count"])
     assert got.count() > 0
+
+
+def test_tables_are_current_after_every_batch(spark, data_root, arriving, scratch):
+    """Both arrived files make a batch of their own, and so does the later one."""
+    folder, arrive_rest = arriving
+    work = os.path.join(scratch, "w")
+
+    def compare():
+        arrived = spark.read.parquet(os.path.join(folder, "page_fetches_*.parquet"))
+        stats = streams.stream_site_stats(spark, folder, f"{work}/stats", max_files=1)
+        table = spark.read.parquet(f"{work}/stats/sites")
+        keyed = with_page_key(arrived).dropDuplicates(["page_id"])
+        assert table.count() == stats.count() == keyed.select("host").distinct().count()
+        totals = table.agg(F.sum(F.col("pages_visited") + F.col("pages_failed"))).first()[0]
+        assert totals == keyed.count()
+        pages = streams.stream_snapshot_upsert(spark, folder, f"{work}/pages", max_files=1)
+        cols = ["host", "path", "page_id", "url", "html", "fetch_ok", "response_ms", "fetch_count"]
+        assert _rows(pages, cols) == _rows(load_snapshot(arrived), cols)
+        stored = spark.read.parquet(f"{work}/pages/snapshot")
+        assert stored.count() == stored.select("host", "path").distinct().count()
+
+    compare()
+    arrive_rest()
+    compare()
+
+
+def test_a_pair_is_written_again_only_on_a_lower_page(spark, data_root, arriving, scratch):
+    folder, arrive_rest = arriving
+    work = os.path.join(scratch, "w")
+    streams.stream_linked_sites(spark, folder, work, max_files=1)
+    arrive_rest()
+    pairs = streams.stream_linked_sites(spark, folder, work, max_files=1)
+    known = {}
+    log = spark.read.parquet(f"{work}/pairs").collect()
+    for row in sorted(log, key=lambda row: row.batch_id):
+        assert row.first_page_id < known.get((row.host, row.dst_host), float("inf"))
+        known[row.host, row.dst_host] = row.first_page_id
+    assert len({row.batch_id for row in log}) == 3
+    assert {(r.host, r.dst_host): r.first_page_id for r in pairs.collect()} == known
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    columns = "host string, path string, page_id long, url string, html string, fetch_ok boolean, response_ms double"
+    batches = [
+        [("a.com", "/", 7, "a.com", "seven", None, 1.0), ("b.com", "/", 2, "b.com", None, False, None)],
+        [("a.com", "/", 5, "A.com", "five", True, 2.0), ("a.com", "/", 9, "a.com", "nine", True, 3.0)],
+    ]
+    write = streams.upsert_pages(f"{scratch}/pages", buckets=4)
+    for number in (0, 0, 1, 1):
+        write(spark.createDataFrame(batches[number], columns), number)
+    found = spark.read.parquet(f"{scratch}/pages").select("host", "page.page_id", "page.html", "page.fetch_ok", "fetch_count")
+    assert sorted(map(tuple, found.collect())) == [("a.com", 5, "five", True, 3), ("b.com", 2, "", False, 1)]

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def level_done(spark: SparkSession, base: str, name: str, level: int) -> bool:
     return path_exists(spark, f"{base}/{name}/level={level}/_SUCCESS")
 
