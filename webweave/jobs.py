@@ -580,8 +580,9 @@ def profile_rejects(config: DataFrame) -> DataFrame:
 
 
 def crawl_profile_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings files that a batch of crawls refuses."""
-    return profile_rejects(parse_crawl_config(read_crawl_config(spark, data_dir)))
+    """The settings files that a batch of crawls refuses, written before any crawl."""
+    rejects = profile_rejects(parse_crawl_config(read_crawl_config(spark, data_dir)))
+    return write_table(rejects, new_work_dir(spark, "crawl-rejects"))
 
 
 def page_depths_job(spark: SparkSession, data_dir: str) -> DataFrame:

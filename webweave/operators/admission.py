@@ -17,8 +17,10 @@ first in the queue, so the stable matching is the sequential result:
    edge from a parent later than its target's current holder is deleted
    (that holder only ever gets earlier) and the round repeats.
 
-Each round is a window per parent (bounded by its linked sites), an
-aggregation per target and a join; no group is collected anywhere.
+The first round takes all parents.  After it, a round carries only parents that
+have just lost a proposal: their links are read again, and what they propose
+next is compared with the proposals made to the same targets.  Links are written
+once, however long a chain of conflicts gets, and no group is collected anywhere.
 """
 
 from __future__ import annotations
@@ -48,8 +50,8 @@ def admit_sites(
     ``quota`` is K.  Returns (run, host, parent_host, parent_order,
     admit_rank), one row per admitted site.
 
-    Each round writes the surviving edges once and counts the lost
-    proposals in the same pass, so a round costs one job.
+    The links and the first proposals are written in one job; while no proposal
+    is lost, that is the only one.
     """
     spark = candidates.sparkSession
     checkpoint_root(spark)
@@ -58,29 +60,48 @@ def admit_sites(
     if max_quota is None:
         max_quota = edges.agg(F.max(quota_col)).first()[0] or 0
     by_parent = Window.partitionBy("run", "parent_host").orderBy("link_rank")
-    rounds = 0
-    while True:
+    proposing = (F.col("_rn") <= F.lit(max_quota)) & (F.col("_rn") <= F.col(quota_col))
+    target, parent = ["run", "dst_host"], ["run", "parent_host"]
+    holder = F.min("parent_order").alias("_holder")
+
+    ranked = edges.withColumn("_rn", F.row_number().over(by_parent))
+    beaten = F.col("_holder").isNotNull() & (F.col("parent_order") > F.col("_holder"))
+    lost = Observation("admission-lost")
+    judged = (
+        ranked.join(ranked.where(proposing).groupBy(*target).agg(holder), target, "left")
+        .withColumn("_proposed", proposing)
+        .withColumn("_lost", proposing & beaten)
+        .observe(lost, F.count_if("_lost").alias("lost"))
+        .where(F.col("_lost") | ~beaten)
+        .drop("_holder", "_rn")
+    )
+    links = storage.write_table(judged, f"{work}/links")
+    columns = ["run", "parent_host", "parent_order", "dst_host", "link_rank"]
+    made = links.where("_proposed and not _lost").select(*columns)
+    first, waiting = made, lost.get["lost"]
+    losers = links.where("_lost").select(*parent).distinct()
+    rounds = 1
+    while waiting:
+        own = links.where("not _lost").join(losers, parent, "left_semi")
+        holders = made.join(own.select(*target).distinct(), target, "left_semi").groupBy(*target).agg(holder)
+        open_links = own.join(holders, target, "left").where(~beaten)
+        proposed = open_links.withColumn("_rn", F.row_number().over(by_parent)).where(proposing).select(*columns)
+        proposed = storage.write_level(proposed, work, "proposals", rounds)
+        # Losers are those who came too late for a target of this round, be it
+        # with a new proposal or with the one that held the target so far.
+        now = proposed.groupBy(*target).agg(F.min("parent_order").alias("_now"))
+        before = made.join(now, target).unionByName(proposed.join(now, target))
+        late = before.groupBy(*target, "_now", *parent[1:]).agg(F.min("parent_order").alias("parent_order"))
+        known = holders.withColumnRenamed("_holder", "_before")
+        newly = F.col("_before").isNull() | (F.col("parent_order") <= F.col("_before"))
+        late = late.where(F.col("parent_order") > F.col("_now")).join(known, target, "left").where(newly)
+        losers, waiting = storage.write_level_counted(late.select(*parent).distinct(), work, "losers", rounds)
+        paths = [f"{work}/proposals/level={k}" for k in range(1, rounds + 1)]
+        made = first.unionByName(spark.read.schema(proposed.schema).parquet(*paths))
         rounds += 1
-        ranked = edges.withColumn("_rn", F.row_number().over(by_parent))
-        proposing = (F.col("_rn") <= F.lit(max_quota)) & (F.col("_rn") <= F.col(quota_col))
-        holders = ranked.where(proposing).groupBy("run", "dst_host").agg(F.min("parent_order").alias("_holder"))
-        beaten = F.col("_holder").isNotNull() & (F.col("parent_order") > F.col("_holder"))
-        lost = Observation(f"admission-round-{rounds}")
-        judged = (
-            ranked.join(holders, ["run", "dst_host"], "left")
-            .observe(lost, F.count_if(proposing & beaten).alias("lost"))
-            .where(~beaten)
-            .drop("_holder")
-        )
-        kept = storage.write_table(judged, f"{work}/round={rounds}")
-        if lost.get["lost"] == 0:
-            break
-        edges = kept.drop("_rn")
     log.info("site admission settled after %d rounds", rounds)
-    return kept.where(proposing).select(
-        "run",
-        F.col("dst_host").alias("host"),
-        "parent_host",
-        "parent_order",
-        (F.col("_rn") - 1).cast("int").alias("admit_rank"),
+    held = made.groupBy(*target).agg(F.min(F.struct("parent_order", "parent_host", "link_rank")).alias("_by"))
+    admitted = held.select("run", F.col("dst_host").alias("host"), "_by.*")
+    return admitted.select(
+        "run", "host", "parent_host", "parent_order", (F.row_number().over(by_parent) - 1).cast("int").alias("admit_rank")
     )

@@ -103,6 +103,32 @@ def apply_page_budget(attempts: DataFrame, pages_limit: int = 10) -> DataFrame:
     )
 
 
+def apply_page_budgets(attempts: DataFrame, limits: list[int]) -> DataFrame:
+    """One walk's attempts under each of several page limits, as ``pages_limit``.
+
+    A walk with a smaller budget makes the same requests in the same order and
+    stops earlier, so a walk with the largest budget (or none, -1) holds all of
+    them.  As in ``apply_page_budget``, a site's cutoffs come from its first
+    successes alone.
+    """
+    for limit in limits:
+        check_pages_limit(limit)
+    finite = [limit for limit in limits if limit > 0]
+    nth = Window.partitionBy("host").orderBy("seq")
+    cutoffs = (
+        attempts.where(F.col("visited"))
+        .select("host", "seq")
+        .withColumn("_n", F.row_number().over(nth))
+        .where(F.col("_n") <= max(finite, default=0))
+        .where(F.col("_n").isin(finite))
+        .groupBy("host")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_n", "seq"))).alias("_last"))  # one entry per limit
+    )
+    last = lambda limit: F.coalesce(F.try_element_at("_last", limit), F.col("seq"))
+    fitting = F.filter(F.lit([limit for limit in limits if limit]), lambda limit: (limit < 0) | (F.col("seq") <= last(limit)))
+    return attempts.join(cutoffs, "host", "left").withColumn("pages_limit", F.explode(fitting)).drop("_last")
+
+
 def pace_requests(attempts: DataFrame, crawl_delay_ms: int = 1000) -> DataFrame:
     """Each walk attempt's earliest start offset on its host.
 

@@ -16,8 +16,8 @@ the web, and the crawl is a composition of table jobs:
    one failed attempt at ``/`` (none when the page limit is 0).
 
 Several crawls (for example one per settings file) run together: every
-table carries a ``run`` key, page walks are shared by runs with the same
-page limit, and each level is one set of jobs for all runs.
+table carries a ``run`` key, one page walk with the widest page limit serves
+all of them, and each level of the site walk is one set of jobs for all runs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webweave.operators.frontier import apply_page_budgets
 from webweave.operators.links import extract_links, page_edges
 from webweave.operators.site_stats import site_summary
 from webweave.plans.walk_pages import walk_pages_runs
@@ -87,13 +88,17 @@ def run_crawls(
     keys = snapshot_keys(snapshot)
     edges = page_edges(links)
 
+    # One walk with the widest limit holds the walks of all others.
     limits = sorted({s.pages_limit for s in settings.values()})
+    widest = -1 if -1 in limits else limits[-1]
     hosts = snapshot.select("host").distinct()
-    starts = hosts.select(
-        F.explode(F.array(*[F.lit(x).cast("long") for x in limits])).alias("run"),
-        "host",
-    ).withColumn("pages_limit", F.col("run").cast("int"))
-    walked = walk_pages_runs(spark, keys, edges, starts, f"{work}/pages", unbounded=-1 in limits)
+    starts = hosts.select(F.lit(0).cast("long").alias("run"), "host", F.lit(widest).alias("pages_limit"))
+    walked = walk_pages_runs(spark, keys, edges, starts, f"{work}/pages", unbounded=widest < 0).drop("run")
+    if len(limits) > 1:
+        walked = write_table(apply_page_budgets(walked, limits), f"{work}/walks")
+    else:
+        walked = walked.withColumn("pages_limit", F.lit(widest))
+    walked = walked.withColumnRenamed("pages_limit", "run").withColumn("run", F.col("run").cast("long"))
 
     run_map = F.broadcast(
         spark.createDataFrame(
@@ -138,7 +143,8 @@ def run_crawls(
         "not_before_ms", F.col("crawl_delay_ms").cast("long") * F.col("seq").cast("long")
     )
     attempts = write_table(
-        paced.select("run", *ATTEMPT_COLS).repartition("run", "host").sortWithinPartitions("run", "host", "seq"),
+        # Ranges keep a site's attempts together and split those of a very large one.
+        paced.select("run", *ATTEMPT_COLS).repartitionByRange("run", "host", "seq").sortWithinPartitions("run", "host", "seq"),
         f"{work}/attempts",
     )
     reached_edges = site_edges.join(sites.select("run", "host"), ["run", "host"])

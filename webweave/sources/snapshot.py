@@ -59,25 +59,30 @@ def load_snapshot(fetches: DataFrame) -> DataFrame:
     successful fetches never replace the first.  ``html`` null reads as the
     empty string and ``fetch_ok`` null as true.
 
-    Plan: one aggregation by key.  The distinct count of ``page_id`` makes
-    Spark aggregate by (key, page_id) first, which spreads a hot key over all
-    tasks and removes copies map-side before the shuffle by key.
+    Plan: the winners are chosen on keys and ids alone, partly in each task, so
+    a page fetched very often costs little.  Page texts meet the winners in one
+    join, and copies of the winner fall away where that join left them: texts
+    are shuffled once.
     """
     keyed = with_page_key(fetches)
-    winner = F.min(
-        F.struct("page_id", "url", "html", "fetch_ok", "response_ms")
-    ).alias("w")
-    return keyed.groupBy("host", "path").agg(
-        winner, F.count_distinct("page_id").alias("fetch_count")
-    ).select(
-        "host",
-        "path",
-        F.col("w.page_id").alias("page_id"),
-        F.col("w.url").alias("url"),
-        F.coalesce(F.col("w.html"), F.lit("")).alias("html"),
-        F.coalesce(F.col("w.fetch_ok"), F.lit(True)).alias("fetch_ok"),
-        F.col("w.response_ms").alias("response_ms"),
-        F.col("fetch_count"),
+    winners = keyed.groupBy("host", "path").agg(
+        F.min("page_id").alias("page_id"), F.count_distinct("page_id").alias("fetch_count")
+    )
+    row = F.min(F.struct("url", "html", "fetch_ok", "response_ms")).alias("w")
+    return (
+        keyed.join(winners, ["host", "path", "page_id"])
+        .groupBy("host", "path", "page_id", "fetch_count")
+        .agg(row)
+        .select(
+            "host",
+            "path",
+            "page_id",
+            F.col("w.url").alias("url"),
+            F.coalesce(F.col("w.html"), F.lit("")).alias("html"),
+            F.coalesce(F.col("w.fetch_ok"), F.lit(True)).alias("fetch_ok"),
+            F.col("w.response_ms").alias("response_ms"),
+            "fetch_count",
+        )
     )
 
 
