@@ -194,7 +194,10 @@ def remove_repeated_spans(
         F.col("open.start").alias("open_starts"),
         F.col("open.windows").alias("open_windows"),
     )
-    done = write_table(_finish(documents.join(ranges, "doc_id", "left"), with_text), f"{folder}/done")
+    done = _finish(documents.join(ranges, "doc_id", "left"), with_text)
+    # Whole texts lie here until the result is read, so they are packed tightly.
+    done.write.option("compression", "zstd").parquet(f"{folder}/done")
+    done = spark.read.schema(done.schema).parquet(f"{folder}/done")
     unfinished = done.where("text is not null")
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
