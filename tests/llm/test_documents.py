@@ -85,12 +85,12 @@ def test_class_counts_never_overstate_a_difference():
 def test_frequent_shingles_are_indexed_as_pairs():
     """Two similar sets of nothing but frequent shingles share an index entry."""
     chance = np.random.default_rng(1)
-    frequent = np.ones(1 << shingle_join.COUNTER_BITS, dtype=bool)
+    levels = np.full(1 << shingle_join.COUNTER_BITS, 2, dtype=np.uint8)
     for size in (6, 7, 40, 63, 64, 70, 300, 1000):
         for _ in range(20):
             tokens = np.unique(chance.integers(0, 1 << 63, size, dtype=np.uint64))
             other = np.sort(np.delete(tokens, chance.choice(size, int(0.15 * size), replace=False)))
-            entries = [set(shingle_join._entries(t, frequent, 85)[0].tolist()) for t in (tokens, other)]
+            entries = [set(shingle_join._entries(t, levels, 85)[0].tolist()) for t in (tokens, other)]
             assert entries[0] & entries[1]
 
 

@@ -114,11 +114,12 @@ def _profiles(documents: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(profile, f"doc_id long, n long, key long, {longs}, classes binary, part int, counters binary")
 
 
-def _frequent(counters: DataFrame) -> bytes:
-    """One bit for each counter: whether it stands out above the others.
+def _levels(counters: DataFrame) -> bytes:
+    """One byte for each counter: 0 for ordinary ones, 1 for those above the
+    others, 2 for those that stand out as frequent.
 
-    The counters of all tasks are summed in two steps of bounded size, and
-    131,072 bytes reach the driver.
+    The counters of all tasks are summed in two steps of bounded size, and a
+    million bytes reach the driver.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -137,11 +138,12 @@ def _frequent(counters: DataFrame) -> bytes:
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = add(batches)
         mean = total.mean()
-        bits = np.packbits(total > mean + 8 * np.sqrt(mean) + 50).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([bits], pa.binary())], names=["bits"])
+        above = [total > mean + 4 * np.sqrt(mean) + 8, total > mean + 8 * np.sqrt(mean) + 50]
+        levels = sum(above, np.zeros(len(total), np.uint8)).astype(np.uint8).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([levels], pa.binary())], names=["levels"])
 
     summed = counters.coalesce(32).mapInArrow(some, "part int, counters binary")
-    return bytes(summed.coalesce(1).mapInArrow(last, "bits binary").first()["bits"])
+    return bytes(summed.coalesce(1).mapInArrow(last, "levels binary").first()["levels"])
 
 
 def _shared_rare(size: int) -> int:
@@ -154,13 +156,15 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+def _entries(tokens: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
     """Index entries of a set, how many a similar set shares with it (``EXTENDED``
     if the prefix reaches frequent shingles), and how many rare shingles it has."""
     size = len(tokens)
     spare = size - _least_overlap(size, percent)
-    is_frequent = frequent[tokens >> np.uint64(64 - COUNTER_BITS)]
-    rare = tokens[~is_frequent]
+    level = levels[tokens >> np.uint64(64 - COUNTER_BITS)]
+    is_frequent = level == 2
+    # Shingles of a passage that some sets share come last among the rare ones.
+    rare = np.concatenate([tokens[level == 0], tokens[level == 1]])
     shares = _shared_rare(size)
     if len(rare) >= spare + shares:
         return rare[: spare + shares], shares, len(rare)
@@ -187,7 +191,7 @@ def _entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(entries), EXTENDED, len(rare)
 
 
-def _index(documents: DataFrame, words: int, percent: int, frequent_bits: bytes) -> DataFrame:
+def _index(documents: DataFrame, words: int, percent: int, level_bytes: bytes) -> DataFrame:
     """``entry, key, shares, rank`` for every set.
 
     A task indexes equal sets once, as long as it remembers them.  Readers drop
@@ -195,7 +199,7 @@ def _index(documents: DataFrame, words: int, percent: int, frequent_bits: bytes)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed: set[int] = set()
-        frequent = np.unpackbits(np.frombuffer(frequent_bits, np.uint8)).astype(bool)
+        levels = np.frombuffer(level_bytes, np.uint8)
         for batch in batches:
             for block in blocks(batch.column(0).to_pylist(), lower=True):
                 found, keys, shares, ranks = [], [], [], []
@@ -205,7 +209,7 @@ def _index(documents: DataFrame, words: int, percent: int, frequent_bits: bytes)
                         if len(indexed) >= REMEMBERED_SETS:
                             indexed.clear()
                         indexed.add(key)
-                        entries, least, rare = _entries(tokens, frequent, percent)
+                        entries, least, rare = _entries(tokens, levels, percent)
                         found.append(entries)
                         keys.append(np.full(len(entries), key))
                         shares.append(np.full(len(entries), least, dtype=np.int32))
@@ -335,7 +339,7 @@ def similar_groups(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
     ).where("doc_id is not null")
     stored = write_table(_profiles(documents, words), f"{folder}/profiles")
-    frequent = _frequent(stored.where("part is not null").select("part", "counters"))
+    levels = _levels(stored.where("part is not null").select("part", "counters"))
     profiles = stored.where("part is null").drop("part", "counters")
     sets = write_table(
         profiles.where("n > 0").groupBy("key").agg(
@@ -344,7 +348,7 @@ def similar_groups(
         f"{folder}/sets",
     )
 
-    index = _index(documents, words, percent, frequent)
+    index = _index(documents, words, percent, levels)
     shared = (
         index.groupBy("entry")
         .agg(
