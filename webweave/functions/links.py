@@ -2,8 +2,8 @@
 
 The crawler reads links out of a page by normalising the whole raw response
 (status line and headers included) and then scanning it once per marker.
-These expressions reproduce those rules with built-in functions only, so the
-scan stays inside Spark's generated code.
+These expressions reproduce those rules with built-in functions only, so no
+page leaves the JVM.
 """
 
 from __future__ import annotations
