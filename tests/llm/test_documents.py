@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from webweave.llm import host_rules, packing, shingle_join, span_dedup, token_store
 from webweave.llm.token_ids import encoder, tokenizer_path
+from webweave.llm.word_arrays import BLOCK_BYTES, blocks
 
 DATA = texts.rows()
 
@@ -27,6 +28,17 @@ def lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
 
 
+def test_different_words_have_different_hashes():
+    # In this pattern the two letters cancel out in any polynomial modulo a power of two.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    turned = pattern.translate(str.maketrans("ab", "ba"))
+    words = [pattern, turned, "a", "aa", "\0", "\0\0", "a\0", "é", "x" * (2 * BLOCK_BYTES), "x" * (2 * BLOCK_BYTES + 1)]
+    text = " ".join(words + words[::-1]).encode()
+    found = np.concatenate([b.hashes for b in blocks([text, None, b" a\t", b""])])
+    assert len(set(found[: len(words)])) == len(words)
+    assert list(found[:-1]) == list(found[:-1][::-1]) and found[-1] == found[2]
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_similar_groups_equal_all_pairs(documents, words, percent):
     sets = {}

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,17 +27,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E6C63D0876A9A47)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    steps = np.full(count, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-_POWER = _powers(_BASE, BLOCK_BYTES)
-_INVERSE_POWER = _powers(_INVERSE, BLOCK_BYTES)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -52,23 +40,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, the same wherever the word stands."""
+    """A 64-bit hash of each word, the same wherever the word stands.
+
+    Every byte is mixed together with its place in the word before the sum, so
+    no two letters can cancel out, whatever pattern they stand in.
+    """
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
         base = starts[first]
-        last = int(np.searchsorted(ends, base + BLOCK_BYTES, side="right"))
-        if last <= first:  # one word longer than the power table
-            hashes[first] = xxhash.xxh64_intdigest(data[base : ends[first]].tobytes())
-            first += 1
-            continue
-        piece = data[base : ends[last - 1]].astype(np.uint64)
-        piece += np.uint64(1)
-        piece *= _POWER[: len(piece)]
-        running = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(piece, out=running[1:])
+        last = max(int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")), first + 1)
         here = starts[first:last] - base
-        hashes[first:last] = (running[ends[first:last] - base] - running[here]) * _INVERSE_POWER[here]
+        size = int(ends[last - 1] - base)
+        place = np.arange(1, size + 1) - np.repeat(here, np.diff(here, append=size))
+        values = mix(((place.astype(np.uint64) << np.uint64(8)) | data[base : base + size]) * _BASE)
+        values[_IS_SEPARATOR[data[base : base + size]]] = 0
+        hashes[first:last] = np.add.reduceat(values, here)
         first = last
     return mix(hashes)
 
