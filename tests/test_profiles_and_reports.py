@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from webweave import jobs
 from webweave.operators.admission import admit_sites
 from webweave.operators.frontier import apply_page_budget, apply_page_budgets
-from webweave.plans import crawl, storage
+from webweave.plans import crawl, crawl_views, storage
 from webweave.session import checkpoint_root
-from webweave.settings import SHIPPED
+from webweave.settings import SHIPPED, CrawlSettings
+from webweave.sources.seeds import config_seed_sites
 from webweave.sources.snapshot import load_snapshot
 from webweave.sources.tables import read_page_fetches
 
@@ -159,3 +160,60 @@ def test_snapshot_plan_shuffles_page_texts_once(spark, folder):
     shuffles = [s for s in steps if ") Exchange" in s.split("\n")[0] or s.lstrip("\n").split(" ", 1)[-1].startswith("Exchange")]
     assert len(shuffles) >= 2
     assert sum("html#" in s for s in shuffles) == 1
+
+
+def test_profile_reports_equal_those_of_each_crawl_alone(spark, folder, tables, scratch):
+    found = {}
+    for r in jobs.profile_crawl_reports_job(spark, folder, scratch).collect():
+        found.setdefault(r.profile, []).append((r.visit_order, r.host, r.report))
+    config = {r.profile: r for r in jobs.parse_crawl_config_job(spark, folder).collect() if r.valid}
+    for profile, r in config.items():
+        model = M.crawl(tables[0], list(enumerate(r.start_urls)), r.pages_limit, r.depth_limit, r.linked_sites_limit)
+        rows = sorted(found.pop(profile, []))
+        assert [(order, host) for order, host, _ in rows] == sorted((m["visit_order"], host) for host, m in model.items())
+        for _, host, report in rows:
+            assert without_mean(report) == without_mean(text_report(host, model[host], legacy=False))
+        if rows:
+            path = f"{scratch}/reports/profile={profile}"
+            text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.startswith("part-"))
+            assert text == "".join(report for *_, report in rows)
+    assert not found
+    # The side tables of one file's crawl equal those of the same crawl run alone.
+    snapshot = jobs.snapshot_table(spark, folder)
+    chosen = min((r for r in config.values() if r.pages_limit > 0 and r.depth_limit > 0), key=lambda r: r.profile)
+    limits = ["crawl_delay_ms", "max_threads", "depth_limit", "pages_limit", "linked_sites_limit"]
+    seeds = config_seed_sites(jobs.parse_crawl_config_job(spark, folder)).where(F.col("profile") == chosen.profile)
+    alone = crawl.crawl_one(spark, snapshot, seeds, CrawlSettings(**{name: chosen[name] for name in limits}))
+    expected = {
+        "attempts": alone.attempts,
+        "site_edges": crawl_views.followed_edges(alone),
+        "depth_counts": crawl_views.depth_counts(alone),
+        "seed_reach": crawl_views.seed_reach(alone),
+        "site_durations": crawl_views.site_durations(alone).drop("busy_ms"),
+        "boundary_sites": crawl_views.boundary_sites(spark, alone, snapshot),
+        "unreached_stored_sites": crawl_views.unreached_stored_sites(spark, alone, snapshot),
+    }
+    for name, table in expected.items():
+        columns = [c for c in table.columns if c != "run"]
+        written = spark.read.parquet(f"{scratch}/{name}").where(F.col("profile").cast("string") == chosen.profile)
+        rows = sorted(map(repr, table.select(*columns).collect()))
+        assert sorted(map(repr, written.select(*columns).collect())) == rows, name
+        assert rows or name == "boundary_sites"
+
+
+def test_crawl_changes_equal_two_crawls_of_the_model(spark, folder, tables):
+    fetches, seeds = tables
+    # The model takes the lowest id, so the latest fetch gets the lowest one.
+    newest_first = sorted({(r["fetched_at"], r["page_id"]) for r in fetches}, reverse=True)
+    place = {page_id: i for i, (_, page_id) in enumerate(newest_first)}
+    before, after = M.crawl(fetches, seeds), M.crawl([{**r, "page_id": place[r["page_id"]]} for r in fetches], seeds)
+    expected = {}
+    for host in before.keys() | after.keys():
+        old, new = before.get(host, {}), after.get(host, {})
+        links, now = set(old.get("linked_sites", [])), set(new.get("linked_sites", []))
+        change = "kept" if old and new else "new" if new else "lost"
+        sizes = old.get("depth"), new.get("depth"), old.get("pages_visited"), new.get("pages_visited")
+        expected[host] = (change, *sizes, len(now - links), len(links - now))
+    found = jobs.crawl_changes_job(spark, folder).collect()
+    assert {r.host: tuple(r[1:]) for r in found} == expected and len(found) == len(expected)
+    assert any(r.gained_sites or r.dropped_sites for r in found)

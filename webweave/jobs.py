@@ -39,6 +39,7 @@ from webweave.operators.site_stats import (
     response_time_stats_legacy,
     visited_pages,
 )
+from webweave.plans import crawl_views
 from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, require_seeds, run_crawls
 from webweave.plans.link_check import link_check
 from webweave.plans.pagerank import site_pagerank
@@ -64,7 +65,7 @@ from webweave.sources.tables import read_crawl_config, read_page_fetches, read_s
 
 def clear_stored() -> None:
     """Forget the tables stored for reuse in this process."""
-    for memo in (_SNAPSHOTS, _LINKS, _WALKS, _CRAWLS):
+    for memo in (_SNAPSHOTS, _LINKS, _WALKS, _CRAWLS, _PROFILE_CRAWLS):
         memo.clear()
 
 
@@ -417,132 +418,37 @@ def crawl_attempts_job(spark: SparkSession, data_dir: str, settings: CrawlSettin
 
 
 def crawl_site_edges_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    result = crawl_tables(spark, data_dir, settings)
-    sites = result.sites.drop("run")
-    edges = result.site_edges.drop("run", "first_path").join(sites.select("host"), "host")
-    admitted = sites.where(F.col("parent_host").isNotNull()).select(
-        F.col("parent_host").alias("host"), F.col("host").alias("dst_host"), F.lit(True).alias("admitted")
-    )
-    dst = sites.select(F.col("host").alias("dst_host"), F.col("depth").alias("dst_depth"))
-    return (
-        edges.join(admitted, ["host", "dst_host"], "left")
-        .join(dst, "dst_host", "left")
-        .select(
-            "host",
-            "dst_host",
-            "link_rank",
-            F.coalesce("admitted", F.lit(False)).alias("admitted"),
-            F.col("dst_depth").isNotNull().alias("dst_reached"),
-            "dst_depth",
-        )
-    )
+    return _drop_run(crawl_views.followed_edges(crawl_tables(spark, data_dir, settings)))
 
 
 def crawl_depth_counts_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    summary = crawl_job(spark, data_dir, settings)
-    return summary.groupBy("depth").agg(
-        F.count(F.lit(1)).alias("sites"),
-        F.count_if(F.col("pages_visited") > 0).alias("sites_with_visits"),
-        F.sum("pages_visited").cast("long").alias("pages_visited"),
-        F.sum("pages_failed").cast("long").alias("pages_failed"),
-    )
+    return _drop_run(crawl_views.depth_counts(crawl_tables(spark, data_dir, settings)))
 
 
 def crawl_seed_reach_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    """Per seed: the reached sites descending from it through parents.
-
-    A site's seed is its parent's seed, so the seed column is carried down
-    one depth at a time (one join per depth, no recursion per row).
-    """
-    result = crawl_tables(spark, data_dir, settings)
-    sites = result.sites.drop("run")
-    max_depth = sites.agg(F.max("depth")).first()[0] or 0
-    owner = sites.where(F.col("depth") == 0).select("host", F.col("host").alias("seed"))
-    owned = owner
-    for d in range(1, max_depth + 1):
-        level = sites.where(F.col("depth") == d).select("host", F.col("parent_host"))
-        owner = level.join(owner.withColumnRenamed("host", "parent_host"), "parent_host").select("host", "seed")
-        owner = owner.checkpoint(eager=True)
-        owned = owned.unionByName(owner)
-    summary = result.summary.select("host", "depth", "pages_visited")
-    per_seed = (
-        owned.join(summary, "host")
-        .groupBy("seed")
-        .agg(
-            F.count(F.lit(1)).alias("sites"),
-            F.max("depth").alias("max_depth"),
-            F.sum("pages_visited").cast("long").alias("pages_visited"),
-        )
-    )
-    seeds = result.seeds.drop("run")
-    return seeds.join(per_seed.withColumnRenamed("seed", "host"), "host").select(
-        "host", "seed_pos", "seed_rank", "sites", "max_depth", "pages_visited"
-    )
+    return _drop_run(crawl_views.seed_reach(crawl_tables(spark, data_dir, settings)))
 
 
 def crawl_site_durations_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    attempts = crawl_tables(spark, data_dir, settings).attempts
-    return attempts.groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("path") != "/").alias("delays"),
-        F.max("not_before_ms").alias("last_start_ms"),
-        (
-            F.max("not_before_ms")
-            + F.coalesce(F.sum(F.when(F.col("visited"), F.col("response_ms"))), F.lit(0.0))
-        ).alias("busy_ms"),
-    )
+    return _drop_run(crawl_views.site_durations(crawl_tables(spark, data_dir, settings)))
 
 
 def crawl_boundary_sites_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
-    edges = crawl_site_edges_job(spark, data_dir, settings)
     result = crawl_tables(spark, data_dir, settings)
-    depth = result.sites.drop("run").select("host", "depth")
-    stored = snapshot_table(spark, data_dir).select("host").distinct().withColumn("stored", F.lit(True))
-    return (
-        edges.where(~F.col("dst_reached"))
-        .join(depth, "host")
-        .groupBy(F.col("dst_host").alias("host"))
-        .agg(
-            F.count_distinct("host").alias("linking_sites"),
-            F.min("depth").alias("min_parent_depth"),
-            F.min("depth").alias("_min_depth"),
-        )
-        .join(stored, "host", "left")
-        .select(
-            "host",
-            "linking_sites",
-            "min_parent_depth",
-            F.when(F.col("_min_depth") >= F.lit(settings.depth_limit), "depth").otherwise("quota").alias("cut_by"),
-            F.coalesce("stored", F.lit(False)).alias("stored"),
-        )
-    )
+    return _drop_run(crawl_views.boundary_sites(spark, result, snapshot_table(spark, data_dir)))
 
 
 def crawl_unreached_stored_sites_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
     result = crawl_tables(spark, data_dir, settings)
-    snap = snapshot_table(spark, data_dir)
-    sites = result.sites.drop("run").select("host")
-    stored = snap.groupBy("host").agg(F.count(F.lit(1)).alias("stored_pages"))
-    linked = (
-        result.site_edges.drop("run")
-        .join(sites, "host")
-        .select(F.col("dst_host").alias("host"))
-        .distinct()
-        .withColumn("linked_from_reached", F.lit(True))
-    )
-    reach = reachable_sites(spark, _seeds(spark, data_dir), _linked_sites(spark, data_dir))
-    in_reach = reach.select("host").withColumn("in_reachable_sites", F.lit(True))
-    return (
-        stored.join(sites, "host", "left_anti")
-        .join(linked, "host", "left")
-        .join(in_reach, "host", "left")
-        .select(
-            "host",
-            "stored_pages",
-            F.coalesce("linked_from_reached", F.lit(False)).alias("linked_from_reached"),
-            F.coalesce("in_reachable_sites", F.lit(False)).alias("in_reachable_sites"),
-        )
-    )
+    return _drop_run(crawl_views.unreached_stored_sites(spark, result, snapshot_table(spark, data_dir)))
+
+
+def crawl_changes_job(spark: SparkSession, data_dir: str, settings: CrawlSettings = DEFAULT) -> DataFrame:
+    """The crawl over every page's first stored version against one over the latest."""
+    before = crawl_tables(spark, data_dir, settings)
+    latest = write_table(load_snapshot(_fetches(spark, data_dir), latest=True), new_work_dir(spark, "latest-snapshot"))
+    after = crawl_one(spark, latest, _seeds(spark, data_dir), settings)
+    return crawl_views.crawl_changes(before, after)
 
 
 def seed_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -604,33 +510,67 @@ def site_link_reciprocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("reciprocal", (F.col("links_a_to_b") > 0) & (F.col("links_b_to_a") > 0))
 
 
-def crawl_by_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+_PROFILE_CRAWLS: dict[tuple, tuple[CrawlResult, DataFrame] | None] = {}
+
+
+def profile_crawls(spark: SparkSession, data_dir: str) -> tuple[CrawlResult, DataFrame] | None:
     """One crawl per valid settings file, all runs sharing each level's jobs.
 
-    Rejected files are reported with their error before any crawl starts
-    (written beside the summaries); the summaries are written partitioned
-    by profile.
+    Returns the crawls and the table of their names (run, profile), or None if no
+    file is valid.  Rejected files are written with their error before any
+    crawl starts.  Run once per session and data folder.
     """
-    config = write_table(
-        parse_crawl_config(read_crawl_config(spark, data_dir)), new_work_dir(spark, "crawl-config")
-    )
-    write_table(profile_rejects(config), new_work_dir(spark, "crawl-rejects"))
-    limits = ["crawl_delay_ms", "max_threads", "depth_limit", "pages_limit", "linked_sites_limit"]
-    valid = config.where("valid").select("profile", *limits).orderBy("profile").collect()  # one row per settings file
-    if not valid:
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir))
+    if key not in _PROFILE_CRAWLS:
+        config = write_table(parse_crawl_config(read_crawl_config(spark, data_dir)), new_work_dir(spark, "crawl-config"))
+        write_table(profile_rejects(config), new_work_dir(spark, "crawl-rejects"))
+        limits = ["crawl_delay_ms", "max_threads", "depth_limit", "pages_limit", "linked_sites_limit"]
+        valid = config.where("valid").select("profile", *limits).orderBy("profile").collect()  # one row per settings file
+        if not valid:
+            return None
+        runs = {i: CrawlSettings(**{name: r[name] for name in limits}) for i, r in enumerate(valid)}
+        names = spark.createDataFrame([(i, r["profile"]) for i, r in enumerate(valid)], "run long, profile string")
+        seeds = config_seed_sites(config).join(F.broadcast(names), "profile").select("run", "host", "seed_pos", "seed_rank")
+        _PROFILE_CRAWLS[key] = run_crawls(spark, snapshot_table(spark, data_dir), seeds, runs), names
+    return _PROFILE_CRAWLS[key]
+
+
+def crawl_by_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries of every settings file's crawl, written partitioned by profile."""
+    found = profile_crawls(spark, data_dir)
+    if not found:
         return spark.createDataFrame([], T.StructType([T.StructField("profile", T.StringType())] + SUMMARY.fields))
-    runs = {i: CrawlSettings(
-        crawl_delay_ms=r["crawl_delay_ms"],
-        max_threads=r["max_threads"],
-        depth_limit=r["depth_limit"],
-        pages_limit=r["pages_limit"],
-        linked_sites_limit=r["linked_sites_limit"],
-    ) for i, r in enumerate(valid)}
-    names = spark.createDataFrame([(i, r["profile"]) for i, r in enumerate(valid)], "run long, profile string")
-    seeds = config_seed_sites(config).join(F.broadcast(names), "profile").select(
-        "run", "host", "seed_pos", "seed_rank"
-    )
-    result = run_crawls(spark, snapshot_table(spark, data_dir), seeds, runs)
+    result, names = found
     out = result.summary.join(F.broadcast(names), "run").select("profile", *SUMMARY_COLS)
     return write_table(out, f"{result.work_dir}/by_profile", partition_by=["profile"])
 
+
+def profile_crawl_reports_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every settings file's crawl with all its reports, written under ``folder``.
+
+    ``reports`` holds the text reports, one folder per profile, in queue order.
+    The other reports on a crawl are tables with a partition per profile:
+    ``attempts``, ``site_edges``, ``depth_counts``, ``seed_reach``,
+    ``site_durations``, ``boundary_sites`` and ``unreached_stored_sites``.
+    """
+    found = profile_crawls(spark, data_dir)
+    if not found:
+        return spark.createDataFrame([], "profile string, host string, visit_order bigint, report string")
+    result, names = found
+    folder = folder or new_work_dir(spark, "profile-reports")
+    snapshot = snapshot_table(spark, data_dir)
+    tables = {
+        "attempts": result.attempts,
+        "site_edges": crawl_views.followed_edges(result),
+        "depth_counts": crawl_views.depth_counts(result),
+        "seed_reach": crawl_views.seed_reach(result),
+        "site_durations": crawl_views.site_durations(result),
+        "boundary_sites": crawl_views.boundary_sites(spark, result, snapshot),
+        "unreached_stored_sites": crawl_views.unreached_stored_sites(spark, result, snapshot),
+    }
+    for name, table in tables.items():
+        write_table(table.join(F.broadcast(names), "run").drop("run"), f"{folder}/{name}", partition_by=["profile"])
+    reports = site_report(result.summary).join(F.broadcast(names), "run").select("profile", "host", "visit_order", "report")
+    reports = write_table(reports, f"{folder}/reports_table")
+    write_reports(reports, f"{folder}/reports", "visit_order", group_col="profile")
+    return reports

@@ -70,13 +70,17 @@ def site_report(summary: DataFrame, legacy: bool = False) -> DataFrame:
     return summary.select(*keep, _report(summary, legacy).alias("report"))
 
 
-def write_reports(reports: DataFrame, path: str, order_col: str | None = None) -> None:
+def write_reports(reports: DataFrame, path: str, order_col: str | None = None, group_col: str | None = None) -> None:
     """Write report blocks as text files; with ``order_col`` the files read
-    in that order, block after block."""
-    out = reports
-    if order_col:
-        out = out.orderBy(order_col)
+    in that order, block after block.  With ``group_col`` each of its values
+    gets a folder of its own."""
+    groups = []
+    if group_col:
+        # Spark sorts again by a partition column that may be null.
+        reports = reports.withColumn(group_col, F.coalesce(group_col, F.lit("")))
+        groups = [group_col]
+    out = reports.orderBy(*groups, order_col) if order_col else reports
     # The text writer ends every row with a newline; each block already
     # ends with one, so it is dropped to keep the blocks back to back.
     block = F.expr("substring(report, 1, length(report) - 1)")
-    out.select(block.alias("value")).write.mode("overwrite").text(path)
+    out.select(block.alias("value"), *groups).write.mode("overwrite").partitionBy(*groups).text(path)

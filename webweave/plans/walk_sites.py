@@ -16,14 +16,14 @@ depth.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webweave.operators.admission import admit_sites
 from webweave.operators.frontier import drop_seen
 from webweave.plans import storage
-from webweave.session import checkpoint_root, global_ordinal, new_work_dir
+from webweave.session import checkpoint_root, global_ordinal, new_work_dir, ordinal_within
 
 SITE_EDGES = T.StructType(
     [
@@ -54,6 +54,8 @@ def linked_sites(attempts: DataFrame, links: DataFrame) -> DataFrame:
     external links (non-empty host other than its own) are taken in
     (attempt seq, marker, pos) order and each linked host is kept at its
     first occurrence, with the path of the page where it was first seen.
+    Ranks come from a distributed ordinal, so that a directory site with links
+    to most others is not sorted in one task.
     """
     visited = attempts.where("visited").select("run", "host", "path", "seq")
     external = links.where((F.col("dst_host") != "") & (F.col("dst_host") != F.col("host"))).select(
@@ -64,9 +66,9 @@ def linked_sites(attempts: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("run", "host", "dst_host")
         .agg(F.min(F.struct("seq", "marker", "pos", "path")).alias("o"))
     )
-    rank = F.row_number().over(Window.partitionBy("run", "host").orderBy("o")) - 1
-    return firsts.select(
-        "run", "host", "dst_host", rank.cast("int").alias("link_rank"), F.col("o.path").alias("first_path")
+    ranked = ordinal_within(firsts, ["run", "host"], [F.col("o")], "link_rank")
+    return ranked.select(
+        "run", "host", "dst_host", F.col("link_rank").cast("int"), F.col("o.path").alias("first_path")
     )
 
 
@@ -81,7 +83,8 @@ def walk_sites_runs(
 
     ``seeds``: (run, host, seed_rank); ``site_edges``: (run, host, dst_host,
     link_rank); ``limits``: run -> (depth_limit, linked_sites_limit).
-    Returns (run, host, depth, parent_host, visit_order).
+    Returns (run, host, depth, parent_host, visit_order, seed_rank), the last
+    being the rank of the seed from which the site descends.
 
     During the walk a site's queue position is its ``order_key``; within one
     depth, parents compare by it, which is all that admission needs.  The
@@ -136,7 +139,11 @@ def walk_sites_runs(
             )
             .join(edges.withColumnRenamed("host", "parent_host"), ["run", "parent_host"])
         )
-        candidates = drop_seen(linked, reached.select("run", F.col("host").alias("dst_host")), ["run", "dst_host"])
+        # The links to a popular site would all meet in its bucket, so only its
+        # name goes there; the join with the links is split where it is skewed.
+        target = ["run", "dst_host"]
+        unseen = drop_seen(linked.select(*target).distinct(), reached.withColumnRenamed("host", "dst_host"), target)
+        candidates = linked.join(unseen, target, "left_semi")
         admitted = admit_sites(candidates, "quota", max_quota)
         nxt = admitted.select(
             "run",
@@ -157,6 +164,7 @@ def walk_sites_runs(
         "depth",
         "parent_host",
         (F.col("_ord") - F.col("_first")).alias("visit_order"),
+        F.col("order_key")[0].alias("seed_rank"),
     )
 
 
@@ -172,14 +180,23 @@ def walk_sites(
     s = seeds.select(F.lit(0).cast("long").alias("run"), "host", "seed_rank")
     e = site_edges.select(F.lit(0).cast("long").alias("run"), "host", "dst_host", "link_rank")
     out = walk_sites_runs(spark, s, e, {0: (depth_limit, linked_sites_limit)}, work_dir)
-    return out.drop("run")
+    return out.drop("run", "seed_rank")
 
 
 def reachable_sites(
     spark: SparkSession, seeds: DataFrame, site_edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
-    """Every site reachable from the seeds, with its shortest hop distance.
+    """Single-run reachability: (host, distance, nearest_seed, paths)."""
+    run = F.lit(0).cast("long")
+    return reachable_sites_runs(spark, seeds.withColumn("run", run), site_edges.withColumn("run", run), work_dir).drop("run")
 
+
+def reachable_sites_runs(
+    spark: SparkSession, seeds: DataFrame, site_edges: DataFrame, work_dir: str | None = None
+) -> DataFrame:
+    """Every site reachable from each run's seeds, with its shortest hop distance.
+
+    ``seeds``: (run, host, seed_rank); ``site_edges``: (run, host, dst_host).
     Ignores depth limit and quota.  ``nearest_seed`` is the lowest-ranked
     seed at that distance (the least over the parents one hop nearer), and
     ``paths`` counts in-edges from reached sites one hop nearer.
@@ -188,24 +205,26 @@ def reachable_sites(
     work = work_dir or new_work_dir(spark, "reach")
     schema = T.StructType(
         [
+            T.StructField("run", T.LongType()),
             T.StructField("host", T.StringType()),
             T.StructField("distance", T.IntegerType()),
             T.StructField("seed_rank", T.IntegerType()),
             T.StructField("paths", T.LongType()),
         ]
     )
-    # Links and reached sites are joined at every hop; bucketed by host,
+    # Links and reached sites are joined at every hop; bucketed by run and host,
     # those joins shuffle only the hop's frontier.
-    edge_schema = T.StructType([T.StructField("host", T.StringType()), T.StructField("dst_host", T.StringType())])
-    edges_t = storage.BucketedTable(spark, f"{work}/edges", edge_schema, ["host"])
+    edge_schema = T.StructType(SITE_EDGES.fields[:3])
+    site = ["run", "host"]
+    edges_t = storage.BucketedTable(spark, f"{work}/edges", edge_schema, site)
     if not edges_t.complete():
-        edges_t.write(site_edges.select("host", "dst_host"))
+        edges_t.write(site_edges.select("run", "host", "dst_host"))
     edges = edges_t.read()
-    levels = storage.BucketedTable(spark, f"{work}/reach", schema, ["host"], level_col="distance")
+    levels = storage.BucketedTable(spark, f"{work}/reach", schema, site, level_col="distance")
     level = levels.last_done_level()
     if level < 0:
         first = seeds.select(
-            "host", F.lit(0).alias("distance"), F.col("seed_rank").cast("int"), F.lit(0).cast("long").alias("paths")
+            *site, F.lit(0).alias("distance"), F.col("seed_rank").cast("int"), F.lit(0).cast("long").alias("paths")
         )
         pending = levels.write_level(first, 0)
         level = 0
@@ -213,15 +232,15 @@ def reachable_sites(
         pending = 0 if levels.read(level=level).isEmpty() else 1
     while pending:
         frontier = levels.read(level=level)
-        reached = levels.read(below=level + 1).select("host")
+        reached = levels.read(below=level + 1).select(*site)
         nxt = (
-            frontier.select("host", "seed_rank")
-            .join(edges, "host")
-            .groupBy(F.col("dst_host").alias("host"))
+            frontier.select(*site, "seed_rank")
+            .join(edges, site)
+            .groupBy("run", F.col("dst_host").alias("host"))
             .agg(F.min("seed_rank").alias("seed_rank"), F.count(F.lit(1)).alias("paths"))
         )
-        nxt = drop_seen(nxt, reached, ["host"]).select(
-            "host", F.lit(level + 1).alias("distance"), "seed_rank", "paths"
+        nxt = drop_seen(nxt, reached, site).select(
+            *site, F.lit(level + 1).alias("distance"), "seed_rank", "paths"
         )
         # Spark does not overwrite a table that the same query reads, so
         # the hop is staged before it joins the level table.
@@ -229,5 +248,5 @@ def reachable_sites(
         levels.write_level(staged, level + 1)
         level += 1
     found = levels.read(below=level + 1)
-    names = seeds.select(F.col("host").alias("nearest_seed"), F.col("seed_rank").cast("int").alias("seed_rank"))
-    return found.join(names, "seed_rank").select("host", "distance", "nearest_seed", "paths")
+    names = seeds.select("run", F.col("host").alias("nearest_seed"), F.col("seed_rank").cast("int").alias("seed_rank"))
+    return found.join(names, ["run", "seed_rank"]).select("run", "host", "distance", "nearest_seed", "paths")

@@ -52,11 +52,13 @@ def null_url_rejects(fetches: DataFrame) -> DataFrame:
     )
 
 
-def load_snapshot(fetches: DataFrame) -> DataFrame:
+def load_snapshot(fetches: DataFrame, latest: bool = False) -> DataFrame:
     """One row per page key, from the fetch with the lowest ``page_id``.
 
     Redelivered copies share a ``page_id`` and count once; later or more
-    successful fetches never replace the first.  ``html`` null reads as the
+    successful fetches never replace the first.  With ``latest``, each key's
+    row comes from its latest fetch instead (ties: the highest ``page_id``),
+    even if that one failed.  ``html`` null reads as the
     empty string and ``fetch_ok`` null as true.
 
     Plan: the winners are chosen on keys and ids alone, partly in each task, so
@@ -65,8 +67,9 @@ def load_snapshot(fetches: DataFrame) -> DataFrame:
     are shuffled once.
     """
     keyed = with_page_key(fetches)
+    newest = F.max(F.struct("fetched_at", "page_id"))["page_id"]
     winners = keyed.groupBy("host", "path").agg(
-        F.min("page_id").alias("page_id"), F.count_distinct("page_id").alias("fetch_count")
+        (newest if latest else F.min("page_id")).alias("page_id"), F.count_distinct("page_id").alias("fetch_count")
     )
     row = F.min(F.struct("url", "html", "fetch_ok", "response_ms")).alias("w")
     return (
