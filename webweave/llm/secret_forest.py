@@ -265,9 +265,10 @@ def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
     """The documents with ``PLACEHOLDER`` in place of every secret; all columns stay.
 
     ``n_chars``, where present, follows the new text."""
-    ranges = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_ranges")
-    )
+    found = "_ranges"
+    while found in documents.columns:
+        found += "_"
+    ranges = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(found))
 
     @F.pandas_udf("string")
     def cut(texts, ranges):
@@ -282,10 +283,10 @@ def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
             out.append(text)
         return type(texts)(out, dtype=object)
 
-    joined = documents.join(ranges, documents["doc_id"] == F.col("_doc"), "left")
+    joined = documents.join(ranges, "doc_id", "left")
     # Only documents with a secret pass through Python.
-    hit, clean = joined.where("_ranges is not null"), joined.where("_ranges is null")
-    hit = hit.withColumn("text", cut("text", "_ranges"))
+    hit, clean = joined.where(F.col(found).isNotNull()), joined.where(F.col(found).isNull())
+    hit = hit.withColumn("text", cut("text", found))
     if "n_chars" in documents.columns:
         hit = hit.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return hit.select(*documents.columns).union(clean.select(*documents.columns))
