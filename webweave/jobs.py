@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from webweave.operators import link_stats
 from webweave.operators.frontier import lookup_pages, pace_requests
-from webweave.operators.history import link_history
+from webweave.operators.history import link_history, recrawl_plan
+from webweave.operators.link_texts import link_texts
 from webweave.operators.links import (
     classify_links,
     extract_links,
@@ -44,6 +45,8 @@ from webweave.plans.crawl import SUMMARY_COLS, CrawlResult, crawl_one, require_s
 from webweave.plans.link_check import link_check
 from webweave.plans.pagerank import site_pagerank
 from webweave.plans.search_index import write_search_index
+from webweave.plans.site_audit import site_audit
+from webweave.plans.site_groups import site_groups
 from webweave.plans.walk_pages import walk_pages
 from webweave.plans.walk_sites import linked_sites, reachable_sites, walk_sites
 from webweave.session import new_work_dir, write_table
@@ -236,6 +239,18 @@ def link_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_history(_fetches(spark, data_dir))
 
 
+def recrawl_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page changes, written with the most expected changes first."""
+    plan = recrawl_plan(_fetches(spark, data_dir))
+    ordered = plan.orderBy(F.desc_nulls_last("expected_changes"), "host", "path")
+    return write_table(ordered, new_work_dir(spark, "recrawl-plan"))
+
+
+def link_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words with which stored pages link to each page."""
+    return link_texts(snapshot_table(spark, data_dir))
+
+
 def site_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every stored or linked site over the site graph."""
     stored = snapshot_table(spark, data_dir).select("host").distinct()
@@ -302,6 +317,17 @@ def unreachable_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreachable_pages(snapshot_table(spark, data_dir), page_walk(spark, data_dir, -1))
 
 
+def site_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem of every stored page."""
+    return site_audit(
+        spark,
+        snapshot_table(spark, data_dir),
+        link_table(spark, data_dir),
+        link_check_job(spark, data_dir),
+        unreachable_pages_job(spark, data_dir),
+    )
+
+
 def _linked_sites(spark: SparkSession, data_dir: str, pages_limit: int = 10) -> DataFrame:
     walked = page_walk(spark, data_dir, pages_limit).withColumn("run", F.lit(0).cast("long"))
     return linked_sites(walked, link_table(spark, data_dir)).drop("run")
@@ -323,6 +349,11 @@ def reachable_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachable_sites(spark, _seeds(spark, data_dir), _linked_sites(spark, data_dir))
 
 
+def fewest_seeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of stored sites that reach each other, and the fewest seeds for all."""
+    return site_groups(spark, snapshot_table(spark, data_dir), _linked_sites(spark, data_dir))
+
+
 def page_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_counts(page_walk(spark, data_dir, 10))
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webweave.operators.history import host_outages
 from webweave.operators.links import external_links, link_candidates, links_from_candidates
 from webweave.plans.storage import path_exists, remove_own
 from webweave.session import checkpoint_root, new_work_dir, write_table
@@ -38,6 +39,11 @@ from webweave.sources.snapshot import null_url_rejects, with_page_key
 
 MAX_FILES = 1000
 BUCKETS = 16
+FETCH_LOG = "host string, page_id bigint, fetched_at timestamp, fetch_ok boolean"
+OUTAGES = (
+    "host string, first_page_id bigint, started_at timestamp, last_failed_at timestamp, "
+    "failed_fetches bigint, recovered_at timestamp"
+)
 PAIRS = "host string, dst_host string, first_page_id bigint"
 
 
@@ -222,6 +228,36 @@ def unfetched_targets_stream(fetches: DataFrame) -> DataFrame:
     )
 
 
+def host_fetches_stream(fetches: DataFrame) -> DataFrame:
+    """When each host was asked and whether it answered, redelivered rows dropped."""
+    answered = F.coalesce("fetch_ok", F.lit(True)).alias("fetch_ok")
+    return with_page_key(fetches).select("host", "page_id", "fetched_at", answered).dropDuplicates(["page_id"])
+
+
+def replace_outages(work: str, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+    """Add each batch's fetches to the log and find the outages of their buckets again.
+
+    A late fetch can split or join outages found long before, so a bucket's outages
+    follow from its whole log, which holds no page texts.  Hosts belong to one
+    bucket.  A replayed batch replaces its own part of the log.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = batch.withColumn("bucket", F.pmod(F.hash("host"), F.lit(buckets)))
+        log.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/fetches/batch_id={batch_id}")
+        stored = spark.read.schema(f"{FETCH_LOG}, batch_id int, bucket int").parquet(f"{work}/fetches")
+        arrived = stored.where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        touched = [row.bucket for row in arrived.collect()]  # at most one per bucket
+        found = host_outages(stored.where(F.col("bucket").isin(touched)))
+        found = found.withColumn("bucket", F.pmod(F.hash("host"), F.lit(buckets))).repartition("bucket")
+        # Failures never go away, so a bucket with outages is always written anew.
+        writer = found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(f"{work}/outages")
+
+    return write
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -293,3 +329,15 @@ def stream_unfetched_targets(
     run_to_end(pages, f"{work}/state", "update", lambda batch, _: upsert(f"{work}/pages", batch, ["host", "path"]))
     found = read_table(spark, f"{work}/pages", "host string, path string, stored int, link_count bigint")
     return found.where((F.col("stored") == 0) & (F.col("link_count") > 0)).select("host", "path", "link_count")
+
+
+def stream_host_outages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Every host's outages: when it stopped answering, for how long, and when it came back."""
+    work = _work(spark, "stream-outages", work_dir)
+    fetches = host_fetches_stream(fetch_stream(spark, data_dir, max_files))
+    run_to_end(fetches, f"{work}/state", "append", replace_outages(work))
+    if not path_exists(spark, f"{work}/outages"):
+        return spark.createDataFrame([], OUTAGES)
+    return spark.read.schema(f"{OUTAGES}, bucket int").parquet(f"{work}/outages").drop("bucket")
