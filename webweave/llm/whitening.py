@@ -4,7 +4,8 @@ The covariance matrix is never built.  A block of trial directions is multiplied
 by it in passes over the stored vectors, each task sending one small sum.
 Chebyshev polynomials of the covariance damp the weak directions between two
 solutions inside the block (Rayleigh-Ritz), until the error of the wanted
-directions is down to rounding.
+directions is down to rounding.  A few passes with a single direction first tell
+how weak the weakest are: the narrower the damped range, the fewer passes follow.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ SCHEMA = (
 )
 STEPS = 256.0
 BLOCK_ENTRIES = 1 << 17
+LOWEST_STEPS = 6
 ROUNDING = float(np.finfo(float).eps)
 
 
@@ -80,6 +82,26 @@ def _summed(
     return np.array([row.value for row in sorted(cells.collect())])
 
 
+def _lower_bound(multiply: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> float:
+    """About the smallest eigenvalue, rather below it than above (Lanczos steps).
+
+    The damping is right with any value; it is fastest with the true one."""
+    basis = start / np.linalg.norm(start)
+    inner = np.zeros((0, 0))
+    for _ in range(min(LOWEST_STEPS, len(start))):
+        image = multiply(basis[:, -1:])
+        inner = np.pad(inner, (0, 1))
+        inner[:, -1] = inner[-1, :] = (basis.T @ image)[:, 0]
+        rest = image - basis @ (basis.T @ image)
+        rest -= basis @ (basis.T @ rest)
+        length = np.linalg.norm(rest)
+        if length <= 1e-12 * np.abs(inner).max():
+            break
+        basis = np.hstack([basis, rest / length])
+    values, vectors = np.linalg.eigh(inner)
+    return max(0.0, float(values[0] - length * abs(vectors[-1, 0])))
+
+
 def leading_directions(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, block: int = 48, patience: int = 8
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +113,9 @@ def leading_directions(
     spans the whole space, the solution inside it is the exact one.
     """
     chance = np.random.default_rng(7)
-    basis = np.linalg.qr(chance.standard_normal((size, min(size, max(block, count)))))[0]
+    width = min(size, max(block, count))
+    lowest = _lower_bound(multiply, chance.standard_normal((size, 1))) if width < size else 0.0
+    basis = np.linalg.qr(chance.standard_normal((size, width)))[0]
     previous = np.inf
     for turn in range(1, 10_000):
         image = multiply(basis)
@@ -106,7 +130,7 @@ def leading_directions(
         if certified or settled or basis.shape[1] == size:
             return np.maximum(values[:count], 0), basis[:, :count]
         previous = error
-        basis = _damped(multiply, basis, image, values)
+        basis = _damped(multiply, basis, image, values, lowest)
         if turn % patience == 0:
             more = min(size, 2 * basis.shape[1]) - basis.shape[1]
             basis = np.hstack([basis, chance.standard_normal((size, more)) * np.abs(basis).max()])
@@ -115,23 +139,23 @@ def leading_directions(
 
 
 def _damped(
-    multiply: Callable[[np.ndarray], np.ndarray], basis: np.ndarray, image: np.ndarray, values: np.ndarray
+    multiply: Callable[[np.ndarray], np.ndarray], basis: np.ndarray, image: np.ndarray, values: np.ndarray, lowest: float
 ) -> np.ndarray:
     """A Chebyshev polynomial of the matrix, times the basis.
 
-    It stays small on eigenvalues up to the block's smallest one and grows fast
-    above.  The degree is limited so that the largest eigenvalue does not drown
-    the other wanted ones.
+    It stays small on eigenvalues from ``lowest`` up to the block's smallest one
+    and grows fast above.  The degree is limited so that the largest eigenvalue
+    does not drown the other wanted ones.
     """
-    half = max(values[-1], 1e-8 * values[0]) / 2
-    growth = np.arccosh(max(values[0] / half - 1, 1.0))
+    half = max(values[-1] - lowest, 1e-8 * values[0]) / 2
+    middle = lowest + half
+    growth = np.arccosh(max((values[0] - middle) / half, 1.0))
     degree = int(np.clip(20 / max(growth, 1e-9), 2, 12))
-    scale = half / (values[0] - half)
-    first = scale
-    before, now = basis, (image - half * basis) * (scale / half)
+    first = scale = half / (values[0] - middle)
+    before, now = basis, (image - middle * basis) * (scale / half)
     for _ in range(degree - 1):
         following = 1 / (2 / first - scale)
-        before, now = now, (multiply(now) - half * now) * (2 * following / half) - scale * following * before
+        before, now = now, (multiply(now) - middle * now) * (2 * following / half) - scale * following * before
         scale = following
     return now
 
