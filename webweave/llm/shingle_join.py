@@ -13,8 +13,10 @@ token is a shingle's hash:
 
 Equal sets count once.  Where many sets share an entry, all are first compared
 with the one that has the fewest rare shingles, the likely original of a group
-of copies.  Only sets that are then still in different groups are compared with
-each other, so finding a large group costs about one comparison for each member.
+of copies, so finding a large group costs about one comparison for each member.
+Sets that are then still in different groups mostly share a passage, not the whole
+text.  They are indexed again with the shingles of such entries last in the order:
+whoever is similar still meets, and sets with a passage in common no longer do.
 
 All links lie within groups.  To count them, the sets of a group are dealt into
 blocks, and each pair of blocks is compared as one product of matrices.
@@ -40,6 +42,7 @@ SMALL_ENTRY = 32
 COUNTED_SET = 256
 REMEMBERED_SETS = 1_000_000
 EXTENDED = 1 << 30
+LAST = 3
 BLOCK_SETS = 256
 BLOCK_TOKENS = 4096
 SKETCH = [f"bits{i}" for i in range(4)]
@@ -156,16 +159,36 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _entries(tokens: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+def _put_last(levels: bytes, entries: DataFrame) -> bytes:
+    """The levels with the counters of the given entries behind all other rare ones.
+
+    Frequent ones stay so.  At most one row per 64 counters reaches the driver."""
+    cell = F.shiftrightunsigned("entry", 64 - COUNTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    words = entries.select(cell.alias("cell")).groupBy((F.col("cell") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    held = np.zeros(1 << COUNTER_BITS >> 6, dtype="<i8")
+    for row in words.collect():
+        held[row.word] = row.bits
+    held = np.unpackbits(held.view(np.uint8), bitorder="little").astype(bool)
+    known = np.frombuffer(levels, np.uint8)
+    return np.where(held & (known < 2), np.uint8(LAST), known).tobytes()
+
+
+def _entries(
+    tokens: np.ndarray, levels: np.ndarray, percent: int, shares: int | None = None
+) -> tuple[np.ndarray, int, int]:
     """Index entries of a set, how many a similar set shares with it (``EXTENDED``
-    if the prefix reaches frequent shingles), and how many rare shingles it has."""
+    if the prefix reaches frequent shingles), and how many rare shingles it has.
+
+    The prefix is long enough for ``shares`` common entries, by default for as many
+    as tell similar sets from others."""
     size = len(tokens)
     spare = size - _least_overlap(size, percent)
     level = levels[tokens >> np.uint64(64 - COUNTER_BITS)]
     is_frequent = level == 2
     # Shingles of a passage that some sets share come last among the rare ones.
-    rare = np.concatenate([tokens[level == 0], tokens[level == 1]])
-    shares = _shared_rare(size)
+    rare = np.concatenate([tokens[level == k] for k in (0, 1, LAST)])
+    shares = shares or _shared_rare(size)
     if len(rare) >= spare + shares:
         return rare[: spare + shares], shares, len(rare)
     entries = [rare]
@@ -221,6 +244,20 @@ def _index(documents: DataFrame, words: int, percent: int, level_bytes: bytes) -
     return documents.select(F.col("text").cast("binary")).mapInArrow(index, "entry long, key long, shares int, rank long")
 
 
+def _index_again(sets: DataFrame, percent: int, level_bytes: bytes) -> DataFrame:
+    """``entry, key`` for sets given with their tokens; similar sets share one entry or more."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = np.frombuffer(level_bytes, np.uint8)
+        for batch in batches:
+            for key, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
+                entries = np.unique(_entries(np.frombuffer(tokens.as_buffer(), np.uint64), levels, percent, 1)[0])
+                columns = [pa.array(entries.view(np.int64)), pa.array(np.full(len(entries), key))]
+                yield pa.RecordBatch.from_arrays(columns, names=["entry", "key"])
+
+    return sets.select("key", "tokens").mapInArrow(index, "entry long, key long")
+
+
 def _may_link(percent: int, a: str, b: str) -> Column:
     """False only for sets too different in size, or in the parity of their
     shingles in 256 classes, to be similar."""
@@ -409,8 +446,11 @@ def similar_groups(
     placed = placed.select("entry", "key", "n", *SKETCH, F.coalesce("component", "key").alias("component"))
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = write_table(placed.join(open_entries.where("low <> high").select("entry"), "entry"), f"{folder}/open")
-    rest = placed.alias("s").join(
-        placed.alias("t"),
+    unlike = placed.drop("entry").distinct()
+    again = _index_again(full.join(unlike.select("key"), "key", "left_semi"), percent, _put_last(levels, placed))
+    again = write_table(again.join(unlike, "key"), f"{folder}/again")
+    rest = again.alias("s").join(
+        again.alias("t"),
         (F.col("s.entry") == F.col("t.entry")) & (F.col("s.key") < F.col("t.key"))
         & (F.col("s.component") != F.col("t.component")) & _may_link(percent, "s", "t"),
     )
