@@ -102,7 +102,8 @@ def _prior_weight(hosts: int, documents: float, squares: float, repeated: int, f
 
 
 def host_verdicts(failures: DataFrame, host_col: str, rules: list[str]) -> DataFrame:
-    """Shrunk failure rate of each rule per host, one column ``<rule>_rate`` each.
+    """Shrunk failure rate of each rule per host, one column ``<rule>_rate`` each,
+    beside that of all documents, ``<rule>_usual``.
 
     A host with ``f`` failures among ``n`` documents gets ``(f + a) / (n + a + b)``.
     ``a`` and ``b`` come from the mean of the hosts' rates and from how much more
@@ -127,8 +128,8 @@ def host_verdicts(failures: DataFrame, host_col: str, rules: list[str]) -> DataF
         )
         hosts = hosts.withColumn(
             f"{r}_rate", (F.col(f"_{r}") + F.lit(mean * weight)) / (F.col("_n") + F.lit(weight))
-        )
-    return hosts.select(host_col, *[f"{r}_rate" for r in rules])
+        ).withColumn(f"{r}_usual", F.lit(mean))
+    return hosts.select(host_col, *[f"{r}_{kind}" for r in rules for kind in ("rate", "usual")])
 
 
 def judge_documents(
@@ -140,7 +141,7 @@ def judge_documents(
     max_repeat_percent: int = 30,
     max_symbol_percent: int = 10,
     max_dup_line_percent: int = 30,
-    tolerated_rate: float = 0.005,
+    tolerated_share: float = 0.5,
     rejected_rate: float = 0.5,
 ) -> DataFrame:
     """One row per document: its counts, ``base_failed`` and ``kept``.
@@ -150,7 +151,8 @@ def judge_documents(
     - it fails a base rule: fewer than ``min_words`` words, or more than
       ``max_repeat_percent`` of them in repeated windows;
     - it fails a soft rule (symbols per word, or repeated lines per word over
-      the limits) which its host fails at a rate above ``tolerated_rate``; or
+      the limits), unless its host fails that rule at less than ``tolerated_share``
+      of the rate of all documents: where such failures are rare, they are sound; or
     - its host fails rules at a rate above ``rejected_rate``: the whole host goes.
 
     A null or empty text fails the base rules.  Counts are stored once and
@@ -173,8 +175,8 @@ def judge_documents(
     joined = judged.join(hosts, F.col("_host").eqNullSafe(F.col("_judged_host")), "left")
     rejected = (
         F.col("base_failed")
-        | (F.col("symbols") & (F.col("symbols_rate") > tolerated_rate))
-        | (F.col("lines") & (F.col("lines_rate") > tolerated_rate))
+        | (F.col("symbols") & (F.col("symbols_rate") >= tolerated_share * F.col("symbols_usual")))
+        | (F.col("lines") & (F.col("lines_rate") >= tolerated_share * F.col("lines_usual")))
         | (F.col("any_rule_rate") > rejected_rate)
     )
     return joined.select("doc_id", *COUNTS, "base_failed", (~rejected).alias("kept"), "any_rule_rate")
