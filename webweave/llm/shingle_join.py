@@ -420,7 +420,7 @@ def similar_groups(
     ends = pairs.select("a", "b", "entries", F.explode(F.array("a", "b")).alias("end"))
     closest = ends.groupBy("end").agg(F.max_by(F.struct("a", "b"), "entries").alias("pair")).select("pair.*")
     begin = write_table(
-        closest.union(led.select("a", "b").join(pairs, ["a", "b"], "left_semi")).distinct(), f"{folder}/begin"
+        closest.union(pairs.select("a", "b").join(led, ["a", "b"], "left_semi")).distinct(), f"{folder}/begin"
     )
 
     wanted = pairs.select("a").union(pairs.select("b")).union(large.select("key")).distinct().toDF("key")
