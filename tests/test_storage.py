@@ -59,3 +59,12 @@ def test_joins_on_the_keys_shuffle_only_the_other_side(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Bucketed: true" in plan
+
+
+def test_a_join_with_a_stored_table_sends_no_table_to_the_driver(spark, scratch):
+    table = BucketedTable(spark, os.path.join(scratch, "t"), SCHEMA, ["host", "path"], level_col="level")
+    table.write_level(_rows(spark, 0, ["/", "/x"]), 0)
+    asked = _rows(spark, 1, ["/x", "/y"]).drop("level")
+    for how in ("inner", "left", "left_anti"):
+        plan = asked.join(table.read(below=1), ["host", "path"], how)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
