@@ -12,7 +12,7 @@ from webweave import jobs
 from webweave.operators.history import link_history
 from webweave.plans.link_check import follow_redirects, link_check, page_responses
 from webweave.plans.pagerank import site_pagerank
-from webweave.plans.search_index import write_search_index
+from webweave.plans.search_index import count_terms, write_search_index
 
 SNAPSHOT = "host string, path string, html string, fetch_ok boolean"
 LINKS = "host string, path string, dst_host string, dst_path string"
@@ -202,3 +202,11 @@ def test_a_term_is_read_from_its_folder_alone(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*folder", plan) and "EqualTo(term,é)" in plan
     assert len(found.inputFiles()) >= 1
+
+
+def test_terms_are_counted_in_their_page_without_a_shuffle(spark):
+    words = ["b", "a", "ab", "a", "é", "a"] + ["very"] * 20_000
+    pages = [("a.com", "/", "HTTP/1.1 200 OK\r\n\r\n" + " ".join(words), True)]
+    counted = count_terms(spark.createDataFrame(pages, SNAPSHOT))
+    assert {r.term: r.occurrences for r in counted.collect()} == Counter(words)
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
