@@ -1,10 +1,12 @@
 """Link rules on hand-made responses; each case states the expected links."""
 
 import random
+import re
 
 import sequential_model as M
 from pyspark.sql import functions as F
 
+from webweave.functions.links import _DISALLOWED
 from webweave.operators.links import (
     classify_links,
     extract_links,
@@ -119,3 +121,11 @@ def test_classify_and_page_edges(spark):
     ]
     edges = {r.dst_path: (r.marker, r.copies) for r in page_edges(links).collect()}
     assert edges == {"/x": (0, 3), "/": (0, 1)}
+
+
+def test_every_character_is_kept_or_deleted_by_one_table_lookup(spark):
+    assert not re.search(r"\w-\w", _DISALLOWED)  # a range is tested apart for every character
+    html = "".join(map(chr, range(1, 0x2200)))
+    text = normalize_pages(spark.createDataFrame([(1, "a.com", "/", html)], "page_id long, host string, path string, html string"))
+    kept = re.sub(r'[^A-Za-z0-9.,/":#?+_= -]', "", html.replace("\n", " ")).lower()
+    assert text.first().text == kept
