@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from webweave.functions.responses import redirect_location, status_code
 from webweave.functions.urls import clean_url, url_host, url_path
 from webweave.plans.storage import write_level_counted
-from webweave.session import new_work_dir, write_table
+from webweave.session import large, new_work_dir, write_table
 
 
 def page_responses(snapshot: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def follow_redirects(spark: SparkSession, responses: DataFrame, work_dir: str) -
         )
         # A page whose end redirects no further is finished; the others take
         # over the pointer of their end.
-        moved = waiting.join(known, ["end_host", "end_path"], "left").select(
+        moved = waiting.join(large(known), ["end_host", "end_path"], "left").select(
             "host",
             "path",
             F.coalesce("next_host", "end_host").alias("end_host"),
@@ -98,7 +98,7 @@ def link_check(spark: SparkSession, links: DataFrame, snapshot: DataFrame, work_
     ends = follow_redirects(spark, responses, work)
     answer = F.when(~F.col("fetch_ok"), "failed").when(F.col("status") >= 400, "error").otherwise("ok")
     answers = responses.select(F.col("host").alias("end_host"), F.col("path").alias("end_path"), answer.alias("answer"))
-    redirected = ends.join(answers, ["end_host", "end_path"], "left").select(
+    redirected = ends.join(large(answers), ["end_host", "end_path"], "left").select(
         "host",
         "path",
         F.when(F.col("hops").isNull(), "loop").otherwise(F.coalesce("answer", F.lit("not_stored"))).alias("outcome"),
@@ -117,7 +117,7 @@ def link_check(spark: SparkSession, links: DataFrame, snapshot: DataFrame, work_
         .agg(F.count(F.lit(1)).alias("linking_pages"))
     )
     stored = F.col("outcome").isNotNull()
-    return targets.join(outcomes, ["host", "path"], "left").select(
+    return targets.join(large(outcomes), ["host", "path"], "left").select(
         "host",
         "path",
         "linking_pages",

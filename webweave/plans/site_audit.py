@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webweave.functions.responses import status_code
-from webweave.session import new_work_dir, write_table
+from webweave.session import large, new_work_dir, write_table
 
 # From the '>' after the first '<title' to the next '</title'.  The first group
 # is never tried at another place, so a page full of open titles is read once.
@@ -58,9 +58,9 @@ def site_audit(
     # Few targets are broken: links to others fall away before they are made distinct.
     bad_links = (
         links.select("host", "path", "dst_host", "dst_path")
-        .join(broken, ["dst_host", "dst_path"], "left_semi")
+        .join(large(broken), ["dst_host", "dst_path"], "left_semi")
         .distinct()
-        .join(answered, ["host", "path"], "left_semi")
+        .join(large(answered), ["host", "path"], "left_semi")
     )
     titled = answered.where(F.coalesce(F.col("status") < 300, F.lit(True)))
     shared = titled.where("title != ''").groupBy("host", "title").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1")
@@ -70,7 +70,7 @@ def site_audit(
         problems(answered.where("status >= 400"), "error", F.col("status").cast("string")),
         problems(bad_links, "broken_link", F.concat("dst_host", "dst_path")),
         problems(titled.where("title = ''"), "no_title"),
-        problems(titled.join(shared, ["host", "title"], "left_semi"), "shared_title", F.col("title")),
+        problems(titled.join(large(shared), ["host", "title"], "left_semi"), "shared_title", F.col("title")),
     ]
     found = parts[0]
     for part in parts[1:]:
