@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import sequential_model as M
 from pyspark.sql import functions as F
@@ -129,3 +130,12 @@ def test_every_character_is_kept_or_deleted_by_one_table_lookup(spark):
     text = normalize_pages(spark.createDataFrame([(1, "a.com", "/", html)], "page_id long, host string, path string, html string"))
     kept = re.sub(r'[^A-Za-z0-9.,/":#?+_= -]', "", html.replace("\n", " ")).lower()
     assert text.first().text == kept
+
+
+def test_links_without_an_end_are_read_once(spark):
+    # Made up for the test: two megabytes that never end a link.
+    html = 'href="a.com" ' + "http://" * 300_000
+    start = time.monotonic()
+    got = link_candidates(_pages(spark, [html])).collect()
+    assert [(r.marker, r.pos, r.token) for r in got] == [(0, 6, "a.com")]
+    assert time.monotonic() - start < 30  # minutes, if each start were followed to the end of the page
