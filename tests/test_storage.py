@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webweave.operators.frontier import drop_seen, lookup_pages
 from webweave.plans.storage import BucketedTable
 
 SCHEMA = T.StructType(
@@ -68,3 +69,13 @@ def test_a_join_with_a_stored_table_sends_no_table_to_the_driver(spark, scratch)
     for how in ("inner", "left", "left_anti"):
         plan = asked.join(table.read(below=1), ["host", "path"], how)._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_lookups_send_no_growing_table_to_the_driver(spark):
+    # Spark knows that these tables are small and would broadcast them.
+    asked = spark.range(9).selectExpr("'a.com' host", "concat('/', id) path")
+    keys = spark.range(5).selectExpr("'a.com' host", "concat('/', id) path", "id page_id", "true fetch_ok", "1.0D response_ms")
+    assert "Broadcast" in asked.join(keys, ["host", "path"])._jdf.queryExecution().executedPlan().toString()
+    for joined in (lookup_pages(asked, keys), drop_seen(asked, keys, ["host", "path"])):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
