@@ -66,6 +66,27 @@ def test_similar_groups_equal_all_pairs(documents, words, percent):
     assert len(set(group.values())) < len(group)
 
 
+def test_similar_groups_equal_all_pairs_where_most_sets_meet_at_a_lead(documents, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SMALL_ENTRY", 2)
+    test_similar_groups_equal_all_pairs(documents, 4, 85)
+
+
+def test_sets_with_a_common_passage_do_not_all_meet(spark, monkeypatch):
+    """Made-up texts that share most of their words, but too few to be similar."""
+    met = []
+
+    def alike(pairs, *others, find=shingle_join._alike):
+        met.append(pairs.count())
+        return find(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_alike", alike)
+    passage = [f"w{k}" for k in range(312)]
+    data = [(i, " ".join(passage + [f"own{max(i, 1)}x{k}" for k in range(31 + (i == 0))]), "en", "a", 1, 1, 1) for i in range(45)]
+    result = {r.doc_id: r.component_id for r in shingle_join.similar_groups(texts.table(spark, data), 4, 85).collect()}
+    assert result == {i: i if i > 1 else 0 for i in range(45)}
+    assert sum(met) < 3 * 45
+
+
 def test_links_within_a_large_group_are_counted(spark, monkeypatch):
     """Made-up near copies, each with its own changes, so that not all are similar to each other."""
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 16)

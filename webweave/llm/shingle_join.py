@@ -14,9 +14,10 @@ token is a shingle's hash:
 Equal sets count once.  Where many sets share an entry, all are first compared
 with the one that has the fewest rare shingles, the likely original of a group
 of copies, so finding a large group costs about one comparison for each member.
-Sets that are then still in different groups mostly share a passage, not the whole
-text.  They are indexed again with the shingles of such entries last in the order:
-whoever is similar still meets, and sets with a passage in common no longer do.
+Two similar sets that meet in such entries only have many of them.  Where sets with
+that many are still in different groups, they are indexed again under each lead, with
+the lead's shingles last in the order: what all have from the lead no longer makes
+them meet, only what they have in common beyond it.
 
 All links lie within groups.  To count them, the sets of a group are dealt into
 blocks, and each pair of blocks is compared as one product of matrices.
@@ -159,36 +160,15 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _put_last(levels: bytes, entries: DataFrame) -> bytes:
-    """The levels with the counters of the given entries behind all other rare ones.
-
-    Frequent ones stay so.  At most one row per 64 counters reaches the driver."""
-    cell = F.shiftrightunsigned("entry", 64 - COUNTER_BITS)
-    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
-    words = entries.select(cell.alias("cell")).groupBy((F.col("cell") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    held = np.zeros(1 << COUNTER_BITS >> 6, dtype="<i8")
-    for row in words.collect():
-        held[row.word] = row.bits
-    held = np.unpackbits(held.view(np.uint8), bitorder="little").astype(bool)
-    known = np.frombuffer(levels, np.uint8)
-    return np.where(held & (known < 2), np.uint8(LAST), known).tobytes()
-
-
-def _entries(
-    tokens: np.ndarray, levels: np.ndarray, percent: int, shares: int | None = None
-) -> tuple[np.ndarray, int, int]:
+def _entries(tokens: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
     """Index entries of a set, how many a similar set shares with it (``EXTENDED``
-    if the prefix reaches frequent shingles), and how many rare shingles it has.
-
-    The prefix is long enough for ``shares`` common entries, by default for as many
-    as tell similar sets from others."""
+    if the prefix reaches frequent shingles), and how many rare shingles it has."""
     size = len(tokens)
     spare = size - _least_overlap(size, percent)
     level = levels[tokens >> np.uint64(64 - COUNTER_BITS)]
     is_frequent = level == 2
-    # Shingles of a passage that some sets share come last among the rare ones.
-    rare = np.concatenate([tokens[level == k] for k in (0, 1, LAST)])
-    shares = shares or _shared_rare(size)
+    rare = np.concatenate([tokens[level == 0], tokens[level == 1]])
+    shares = _shared_rare(size)
     if len(rare) >= spare + shares:
         return rare[: spare + shares], shares, len(rare)
     entries = [rare]
@@ -244,18 +224,60 @@ def _index(documents: DataFrame, words: int, percent: int, level_bytes: bytes) -
     return documents.select(F.col("text").cast("binary")).mapInArrow(index, "entry long, key long, shares int, rank long")
 
 
-def _index_again(sets: DataFrame, percent: int, level_bytes: bytes) -> DataFrame:
-    """``entry, key`` for sets given with their tokens; similar sets share one entry or more."""
+def _index_under_leads(sets: DataFrame, percent: int, level_bytes: bytes) -> DataFrame:
+    """``entry, place`` and the other columns of sets given with their ``tokens``, a
+    ``lead`` and its ``lead_tokens``.
+
+    Similar sets under one lead share an entry.  ``place`` is the shingle's place in
+    the set: rare ones, then frequent ones, then those of the lead."""
+    kept = [c for c in sets.columns if c not in ("lead", "tokens", "lead_tokens")]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.frombuffer(level_bytes, np.uint8)
         for batch in batches:
-            for key, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
-                entries = np.unique(_entries(np.frombuffer(tokens.as_buffer(), np.uint64), levels, percent, 1)[0])
-                columns = [pa.array(entries.view(np.int64)), pa.array(np.full(len(entries), key))]
-                yield pa.RecordBatch.from_arrays(columns, names=["entry", "key"])
-
-    return sets.select("key", "tokens").mapInArrow(index, "entry long, key long")
+            found = []
+            leads = batch.column("lead").to_numpy().view(np.uint64)
+            for lead, own, other in zip(leads, batch.column("tokens"), batch.column("lead_tokens")):
+                tokens, known = (np.frombuffer(t.as_buffer(), np.uint64) for t in (own, other))
+                level = levels[tokens >> np.uint64(64 - COUNTER_BITS)]
+                level = np.where(np.isin(tokens, known, assume_unique=True), np.uint8(LAST), level)
+                first = len(tokens) - _least_overlap(len(tokens), percent) + 1
+                found.append(mix(tokens[np.argsort(level, kind="stable")[:first]] ^ mix(np.array([lead]))))
+            if found:
+                lengths = [len(f) for f in found]
+                columns = batch.select(kept).take(pa.array(np.repeat(np.arange(len(found)), lengths))).columns
+                places = np.concatenate([np.arange(n) for n in lengths])
+                entries = np.concatenate(found).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(places), *columns], names=["entry", "place", *kept])
+
+    types = ", ".join(f"{c} {sets.schema[c].dataType.simpleString()}" for c in kept)
+    return sets.mapInArrow(index, f"entry long, place long, {types}")
+
+
+def _leaves_enough(percent: int, row: str, other_size: str) -> Column:
+    """Whether a set can be similar to one of the other size if the shingle in this row
+    is the first that both have."""
+    size = F.col(f"{row}.n")
+    return (100 + percent) * (size - F.col(f"{row}.place")) >= percent * (size + F.col(other_size))
+
+
+def _met_beyond_leads(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets in different groups that may be similar, by their entries under leads.
+
+    Most sets of an entry are in one group, and pairs within it are never formed."""
+    spread = entries.groupBy("entry").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("n").alias("least_n"), F.mode("component").alias("main"),
+    )
+    rows = entries.alias("e").join(spread.where("low <> high").drop("low", "high"), "entry")
+    rows = rows.where(_leaves_enough(percent, "e", "least_n")).drop("least_n")
+    met = rows.where("component <> main").alias("s").join(
+        rows.alias("t"),
+        (F.col("s.entry") == F.col("t.entry")) & (F.col("s.component") != F.col("t.component"))
+        & ((F.col("t.component") == F.col("t.main")) | (F.col("s.key") < F.col("t.key")))
+        & _leaves_enough(percent, "s", "t.n") & _leaves_enough(percent, "t", "s.n") & _may_link(percent, "s", "t"),
+    )
+    return met.select(F.least("s.key", "t.key").alias("a"), F.greatest("s.key", "t.key").alias("b")).distinct()
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
@@ -399,12 +421,14 @@ def similar_groups(
         index.select("entry", "key", "shares").join(shared, "entry").distinct(), f"{folder}/shared"
     )
     small, large = shared.where(F.col("size") <= SMALL_ENTRY), shared.where(F.col("size") > SMALL_ENTRY)
+    crowds = large.groupBy("key").agg(F.count(F.lit(1)).alias("crowds"), F.max("shares").alias("shares"))
+    small = small.join(crowds.drop("shares"), "key", "left").fillna(0, ["crowds"])
     met = small.alias("x").join(small.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.key") < F.col("y.key")))
     # Two extended prefixes need to meet once only; otherwise the other one tells.
+    # Some of the common entries may be large ones, which are not counted here.
     least = F.least("x.shares", "y.shares")
-    met = met.select(
-        F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.when(least == EXTENDED, 1).otherwise(least).alias("least")
-    )
+    least = F.when(least == EXTENDED, 1).otherwise(least) - F.least("x.crowds", "y.crowds")
+    met = met.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), least.alias("least"))
     led = large.where("key <> lead").select(
         F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b"), F.lit(1).alias("least")
     )
@@ -423,7 +447,13 @@ def similar_groups(
         closest.union(pairs.select("a", "b").join(led, ["a", "b"], "left_semi")).distinct(), f"{folder}/begin"
     )
 
-    wanted = pairs.select("a").union(pairs.select("b")).union(large.select("key")).distinct().toDF("key")
+    # Similar sets that share no small entry share enough large ones.
+    size = F.ceil(percent * F.col("n") / 100)
+    enough = F.when(F.col("shares") == EXTENDED, 1).otherwise(_shared_rare(0) + F.floor(size / 64))
+    crowded = crowds.join(sets, "key").where(F.col("crowds") >= enough).select("key", "n", *SKETCH)
+    crowded = write_table(large.select("entry", "key", "lead").join(crowded, "key"), f"{folder}/crowded")
+    wanted = pairs.select("a").union(pairs.select("b")).union(crowded.select("key")).union(crowded.select("lead"))
+    wanted = wanted.distinct().toDF("key")
     wanted = wanted.join(sets, "key").select(F.col("first_id").alias("doc_id"), "key")
 
     def tokens(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
@@ -442,21 +472,15 @@ def similar_groups(
             pairs = pairs.join(named, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
         return pairs.where("group_a <> group_b").select("a", "b")
 
-    placed = large.select("entry", "key").join(sets, "key").join(groups, F.col("key") == F.col("node"), "left")
-    placed = placed.select("entry", "key", "n", *SKETCH, F.coalesce("component", "key").alias("component"))
+    placed = crowded.join(groups, F.col("key") == F.col("node"), "left")
+    placed = placed.withColumn("component", F.coalesce("component", "key")).drop("node")
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = write_table(placed.join(open_entries.where("low <> high").select("entry"), "entry"), f"{folder}/open")
-    unlike = placed.drop("entry").distinct()
-    again = _index_again(full.join(unlike.select("key"), "key", "left_semi"), percent, _put_last(levels, placed))
-    again = write_table(again.join(unlike, "key"), f"{folder}/again")
-    rest = again.alias("s").join(
-        again.alias("t"),
-        (F.col("s.entry") == F.col("t.entry")) & (F.col("s.key") < F.col("t.key"))
-        & (F.col("s.component") != F.col("t.component")) & _may_link(percent, "s", "t"),
-    )
-    rest = rest.select(F.col("s.key").alias("a"), F.col("t.key").alias("b"))
-    rest = _alike(rest.distinct(), sets, percent).union(unsettled(pairs)).distinct()
-    rest = rest.join(begin, ["a", "b"], "left_anti")
+    placed = placed.join(open_entries.where("low <> high").select("entry"), "entry")
+    # Each set was compared with its leads already.
+    placed = placed.drop("entry").where("key <> lead").distinct().join(full, "key").join(full.toDF("lead", "lead_tokens"), "lead")
+    again = write_table(_index_under_leads(placed, percent, levels), f"{folder}/again")
+    rest = _alike(_met_beyond_leads(again, percent), sets, percent).union(unsettled(pairs)).distinct()
+    rest = write_table(rest, f"{folder}/rest").join(begin, ["a", "b"], "left_anti")
     more = write_table(_verified(rest, full, percent), f"{folder}/links-2")
     if not more.isEmpty():
         groups = connected_components(spark, links.union(more))
