@@ -87,6 +87,25 @@ def test_sets_with_a_common_passage_do_not_all_meet(spark, monkeypatch):
     assert sum(met) < 3 * 45
 
 
+def test_similar_sets_keep_a_common_lead(spark):
+    """Each set has one telling lead and many that it meets others at by chance."""
+    chance, enough = random.Random(3), 8
+    entries = {key: {(key % 5, k) for k in range(20)} for key in range(60)}
+    for key, own in entries.items():
+        own |= {(chance.randrange(100, 140), 0) for _ in range(6)}
+        if key % 4 == 0:
+            # These meet each other at leads with few entries only.
+            entries[key] = {(50 + k, k) for k in range(key // 4 % 3, 12)} | {(60 + key, k) for k in range(30)}
+    rows = [(key, lead, n, enough) for key, own in entries.items() for lead, n in Counter(e[0] for e in own).items()]
+    met = spark.createDataFrame(rows, "key long, lead long, common long, enough long")
+    kept = {key: set() for key in entries}
+    for r in shingle_join._telling_leads(met).collect():
+        kept[r.key].add(r.lead)
+    pairs = [(a, b) for a in entries for b in entries if a < b and len(entries[a] & entries[b]) >= enough]
+    assert len(pairs) > 200 and all(kept[a] & kept[b] for a, b in pairs)
+    assert all(kept[key] == {key % 5} for key in entries if key % 4)
+
+
 def test_links_within_a_large_group_are_counted(spark, monkeypatch):
     """Made-up near copies, each with its own changes, so that not all are similar to each other."""
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 16)

@@ -17,7 +17,8 @@ of copies, so finding a large group costs about one comparison for each member.
 Two similar sets that meet in such entries only have many of them.  Where sets with
 that many are still in different groups, they are indexed again under each lead, with
 the lead's shingles last in the order: what all have from the lead no longer makes
-them meet, only what they have in common beyond it.
+them meet, only what they have in common beyond it.  Leads under which a set meets
+others only by chance are left out, as far as a similar set still shares one of the rest.
 
 All links lie within groups.  To count them, the sets of a group are dealt into
 blocks, and each pair of blocks is compared as one product of matrices.
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webweave.llm.components import connected_components
@@ -224,6 +225,20 @@ def _index(documents: DataFrame, words: int, percent: int, level_bytes: bytes) -
     return documents.select(F.col("text").cast("binary")).mapInArrow(index, "entry long, key long, shares int, rank long")
 
 
+def _telling_leads(met: DataFrame) -> DataFrame:
+    """The rows of ``key, lead, common, enough`` that similar sets need to meet.
+
+    ``common`` counts the set's entries with that lead, ``enough`` those it shares at
+    least with any similar set.  All sets order their leads alike, those with most
+    entries for each set first.  The first lead that two similar sets share has all
+    their common entries at or behind it, so leads at the end that hold fewer than
+    enough entries together are not needed."""
+    weights = met.groupBy("lead").agg(F.avg("common").alias("weight"))
+    from_end = Window.partitionBy("key").orderBy("weight", "lead").rowsBetween(Window.unboundedPreceding, 0)
+    behind = met.join(weights, "lead").withColumn("behind", F.sum("common").over(from_end))
+    return behind.where("behind >= enough").select(*met.columns)
+
+
 def _index_under_leads(sets: DataFrame, percent: int, level_bytes: bytes) -> DataFrame:
     """``entry, place`` and the other columns of sets given with their ``tokens``, a
     ``lead`` and its ``lead_tokens``.
@@ -450,7 +465,7 @@ def similar_groups(
     # Similar sets that share no small entry share enough large ones.
     size = F.ceil(percent * F.col("n") / 100)
     enough = F.when(F.col("shares") == EXTENDED, 1).otherwise(_shared_rare(0) + F.floor(size / 64))
-    crowded = crowds.join(sets, "key").where(F.col("crowds") >= enough).select("key", "n", *SKETCH)
+    crowded = crowds.join(sets, "key").withColumn("enough", enough).where("crowds >= enough").select("key", "n", "enough", *SKETCH)
     crowded = write_table(large.select("entry", "key", "lead").join(crowded, "key"), f"{folder}/crowded")
     wanted = pairs.select("a").union(pairs.select("b")).union(crowded.select("key")).union(crowded.select("lead"))
     wanted = wanted.distinct().toDF("key")
@@ -477,7 +492,10 @@ def similar_groups(
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(open_entries.where("low <> high").select("entry"), "entry")
     # Each set was compared with its leads already.
-    placed = placed.drop("entry").where("key <> lead").distinct().join(full, "key").join(full.toDF("lead", "lead_tokens"), "lead")
+    placed = placed.where("key <> lead").groupBy(*[c for c in placed.columns if c != "entry"])
+    placed = write_table(placed.agg(F.count(F.lit(1)).alias("common")), f"{folder}/placed")
+    placed = _telling_leads(placed).drop("common", "enough")
+    placed = placed.join(full, "key").join(full.toDF("lead", "lead_tokens"), "lead")
     again = write_table(_index_under_leads(placed, percent, levels), f"{folder}/again")
     rest = _alike(_met_beyond_leads(again, percent), sets, percent).union(unsettled(pairs)).distinct()
     rest = write_table(rest, f"{folder}/rest").join(begin, ["a", "b"], "left_anti")
