@@ -1,8 +1,10 @@
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webweave import jobs
 from webweave.operators.frontier import drop_seen, lookup_pages
 from webweave.plans.storage import BucketedTable
 
@@ -79,3 +81,15 @@ def test_lookups_send_no_growing_table_to_the_driver(spark):
     for joined in (lookup_pages(asked, keys), drop_seen(asked, keys, ["host", "path"])):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_stored_page_texts_are_packed_tightly(spark, scratch):
+    """A page made up for the test, in a snapshot that the session stores."""
+    fetch = "bigint(1) page_id", "'http://a.com/' url", "'<p>x</p>' html", "true fetch_ok", "double(1) response_ms"
+    times = "timestamp'2026-03-01' fetched_at", "timestamp'2026-03-01' stored_at"
+    spark.range(1).selectExpr(*fetch, *times).write.parquet(f"{scratch}/page_fetches.parquet")
+    stored = jobs.snapshot_table(spark, scratch)
+    assert [r.html for r in stored.collect()] == ["<p>x</p>"]
+    for file in stored.inputFiles():
+        groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert {groups.row_group(i).column(0).compression for i in range(groups.num_row_groups)} <= {"ZSTD"}
